@@ -320,3 +320,31 @@ def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k:
     name = rank or "_gc_rn"
     out = df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= F.lit(k))
     return out if rank else out.drop(name)
+
+
+def number_rows(
+    df: DataFrame,
+    order: str,
+    bucket: Column,
+    name: str = "row_number",
+    start: int = 1,
+) -> DataFrame:
+    """Number all rows of ``df`` by the unique column ``order`` without a
+    single-partition window.
+
+    ``bucket`` must be non-decreasing in ``order`` (for example a coarse
+    division of it).  Rows are counted per bucket, offsets are summed over the
+    small count table, and each row adds its number inside the bucket.
+    """
+    staged = df.withColumn(_BLK, bucket.cast("long"))
+    counts = staged.groupBy(_BLK).agg(F.count(F.lit(1)).alias("_gc_n"))
+    offsets = counts.select(
+        _BLK,
+        F.coalesce(F.sum("_gc_n").over(Window.orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
+            "_gc_off"
+        ),
+    )
+    w = Window.partitionBy(_BLK).orderBy(F.col(order))
+    out = staged.join(offsets, _BLK, "inner")
+    out = out.withColumn(name, F.col("_gc_off") + F.row_number().over(w) - F.lit(1) + F.lit(start))
+    return out.drop(_BLK, "_gc_off")
