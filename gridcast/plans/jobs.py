@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridcast.plans import cleaning, documents, relational
+from gridcast.plans import analysis, cleaning, documents, features, relational
 from gridcast.plans.inputs import GridTables
 from gridcast.plans.relational import utc
 from gridcast.plans.warehouse import (
@@ -166,3 +166,151 @@ def export_documents_json_job(spark: SparkSession, root: str) -> DataFrame:
     out.write.mode("overwrite").parquet(path + "/by_id")
     write_json_lines(spark.read.parquet(path + "/by_id"), "json", path + "/lines")
     return spark.read.parquet(path + "/by_id")
+
+
+# Exploration --------------------------------------------------------------
+
+VOLATILITY_SLICE = (utc("2022-01-01 00:00"), utc("2022-02-28 23:00"))
+
+
+def analysis_table_job(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.analysis_table(warehouse(spark, root))
+
+
+def describe_measures_job(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.describe_measures(warehouse(spark, root))
+
+
+def null_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    raw = GridTables(ensure_utc(spark), root)
+    return analysis.raw_null_profile(raw.energy, raw.weather)
+
+
+def weather_duplicate_rows_job(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.weather_duplicate_rows(GridTables(ensure_utc(spark), root).weather)
+
+
+def series_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.series_coverage(warehouse(spark, root))
+
+
+def city_weather_means_job(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.city_weather_means(warehouse(spark, root))
+
+
+def national_weather_mean_job(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.national_weather_mean(warehouse(spark, root))
+
+
+def daily_load_means_job(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.daily_load_means(warehouse(spark, root))
+
+
+def seasonal_load_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.seasonal_load_profile(warehouse(spark, root))
+
+
+def load_histogram_job(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.load_histogram(warehouse(spark, root), 60)
+
+
+def load_skewness_job(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.load_skewness(warehouse(spark, root))
+
+
+def weather_box_stats_job(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.weather_box_stats(GridTables(ensure_utc(spark), root).weather)
+
+
+def load_temperature_correlation_job(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.load_temperature_correlation(warehouse(spark, root))
+
+
+def load_by_temperature_bins_job(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.load_by_temperature_bins(warehouse(spark, root), 30)
+
+
+def monthly_load_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.monthly_load_trend(warehouse(spark, root))
+
+
+def regularize_hourly_job(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.regularize_hourly(warehouse(spark, root))
+
+
+def rolling_mean_load_job(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.rolling_mean_load(warehouse(spark, root), 24)
+
+
+def load_autocorrelation_job(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.load_autocorrelation(warehouse(spark, root), 192)
+
+
+def volatility_reduction_job(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.volatility_reduction(warehouse(spark, root), *VOLATILITY_SLICE, n=24)
+
+
+def source_shares_job(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.source_shares(warehouse(spark, root))
+
+
+def generation_wide_job(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.generation_wide(warehouse(spark, root))
+
+
+def area_daily_report_job(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.area_daily_report(warehouse(spark, root))
+
+
+def renewables_price_correlation_job(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.renewables_price_correlation(warehouse(spark, root))
+
+
+def monthly_mix_by_area_job(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.monthly_mix_by_area(warehouse(spark, root))
+
+
+def store_divergence_job(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.store_divergence(warehouse(spark, root))
+
+
+def approx_load_percentiles_job(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.approx_load_percentiles(warehouse(spark, root))
+
+
+def approx_city_hour_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.approx_city_hour_counts(GridTables(ensure_utc(spark), root).weather)
+
+
+def measures_as_float_job(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.measures_as_float(GridTables(ensure_utc(spark), root).weather)
+
+
+# Forecasting inputs -------------------------------------------------------
+
+HOLDOUT_START = utc("2022-07-01 00:00")
+
+
+def build_features_job(spark: SparkSession, root: str) -> DataFrame:
+    return features.build_features(warehouse(spark, root))
+
+
+def sequence_windows_job(spark: SparkSession, root: str) -> DataFrame:
+    return features.sequence_windows(warehouse(spark, root))
+
+
+def training_split(spark: SparkSession, root: str) -> features.Split:
+    return features.split_by_time(features.build_features(warehouse(spark, root)), HOLDOUT_START)
+
+
+def standardize_features_job(spark: SparkSession, root: str) -> DataFrame:
+    return features.scaler_stats(training_split(spark, root).train)
+
+
+def expanding_folds_job(spark: SparkSession, root: str) -> DataFrame:
+    train = training_split(spark, root).train.checkpoint()
+    return features.fold_summary(train, features.expanding_folds(train))
+
+
+def persistence_baseline_job(spark: SparkSession, root: str) -> DataFrame:
+    return features.persistence_baseline(warehouse(spark, root), HOLDOUT_START)
