@@ -50,16 +50,21 @@ def neighbours(
     ts: str = "ts",
     axis: str | None = None,
     block_hours: int | None = DEFAULT_BLOCK_HOURS,
+    order: Sequence[str] | None = None,
+    directions: Sequence[str] = ("prev", "next"),
 ) -> DataFrame:
     """Attach, for every row and column ``c``, the nearest known point at or
     before it (``_prev_c``) and at or after it (``_next_c``) within its key.
 
     Points are ``struct(t, v)`` where ``t`` is the ``axis`` column (default: the
-    instant in seconds) and ``v`` the value.  Rows are ordered by ``ts``, which
-    must be unique within a key.
+    instant in seconds) and ``v`` the value.  Rows are ordered by ``order``
+    (default ``[ts]``), which must be unique within a key and must start with
+    the timestamp ``ts`` that defines the blocks; ``axis`` must grow with it.
     """
     keys = list(keys)
     cols = list(cols)
+    order = list(order) if order else [ts]
+    want_prev, want_next = "prev" in directions, "next" in directions
     helper = []
     if axis is None:
         axis = "_gc_axis"
@@ -67,11 +72,14 @@ def neighbours(
         helper.append(axis)
 
     def in_partition(frame: DataFrame, part: list[str]) -> DataFrame:
-        asc = Window.partitionBy(*part).orderBy(F.col(ts).asc()).rowsBetween(Window.unboundedPreceding, 0)
-        desc = Window.partitionBy(*part).orderBy(F.col(ts).desc()).rowsBetween(Window.unboundedPreceding, 0)
+        running = (Window.unboundedPreceding, 0)
+        asc = Window.partitionBy(*part).orderBy(*[F.col(o).asc() for o in order]).rowsBetween(*running)
+        desc = Window.partitionBy(*part).orderBy(*[F.col(o).desc() for o in order]).rowsBetween(*running)
         out = frame
-        out = out.withColumns({f"_prev_{c}": F.last(_known(c, axis), True).over(asc) for c in cols})
-        out = out.withColumns({f"_next_{c}": F.last(_known(c, axis), True).over(desc) for c in cols})
+        if want_prev:
+            out = out.withColumns({f"_prev_{c}": F.last(_known(c, axis), True).over(asc) for c in cols})
+        if want_next:
+            out = out.withColumns({f"_next_{c}": F.last(_known(c, axis), True).over(desc) for c in cols})
         return out
 
     if block_hours is None:
@@ -92,12 +100,12 @@ def neighbours(
     )
     joined = df.join(carry, [*keys, _BLK], "inner")
     out = in_partition(joined, [*keys, _BLK])
-    out = out.withColumns(
-        {
-            **{f"_prev_{c}": F.coalesce(F.col(f"_prev_{c}"), F.col(f"_cin_prev_{c}")) for c in cols},
-            **{f"_next_{c}": F.coalesce(F.col(f"_next_{c}"), F.col(f"_cin_next_{c}")) for c in cols},
-        }
-    )
+    filled = {}
+    if want_prev:
+        filled.update({f"_prev_{c}": F.coalesce(F.col(f"_prev_{c}"), F.col(f"_cin_prev_{c}")) for c in cols})
+    if want_next:
+        filled.update({f"_next_{c}": F.coalesce(F.col(f"_next_{c}"), F.col(f"_cin_next_{c}")) for c in cols})
+    out = out.withColumns(filled)
     return out.drop(_BLK, *helper, *[f"_cin_prev_{c}" for c in cols], *[f"_cin_next_{c}" for c in cols])
 
 
@@ -152,22 +160,25 @@ def with_position(
     ts: str = "ts",
     block_hours: int | None = DEFAULT_BLOCK_HOURS,
     name: str = _POS,
+    order: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Add the 0-based row number of each row within its key, ordered by ``ts``.
+    """Add the 0-based row number of each row within its key, ordered by
+    ``order`` (default ``[ts]``; it must start with ``ts`` and be unique).
 
     Blocked: rows are counted per (key, time block), the counts are summed over
     earlier blocks in a small summary, and the offset is added to the row number
-    inside the block.  ``ts`` must be unique within a key.
+    inside the block.
     """
     keys = list(keys)
+    order = list(order) if order else [ts]
     if block_hours is None:
-        w = Window.partitionBy(*keys).orderBy(F.col(ts))
+        w = Window.partitionBy(*keys).orderBy(*order)
         return df.withColumn(name, F.row_number().over(w) - F.lit(1))
     staged = df.withColumn(_BLK, _time_block(ts, block_hours))
     counts = staged.groupBy(*keys, _BLK).agg(F.count(F.lit(1)).alias("_gc_n"))
     before = Window.partitionBy(*keys).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, _BLK, F.coalesce(F.sum("_gc_n").over(before), F.lit(0)).alias("_gc_off"))
-    w = Window.partitionBy(*keys, _BLK).orderBy(F.col(ts))
+    w = Window.partitionBy(*keys, _BLK).orderBy(*order)
     out = staged.join(offsets, [*keys, _BLK], "inner")
     out = out.withColumn(name, F.col("_gc_off") + F.row_number().over(w) - F.lit(1))
     return out.drop(_BLK, "_gc_off")
@@ -181,21 +192,23 @@ def positional_window(
     ts: str = "ts",
     block_hours: int | None = DEFAULT_BLOCK_HOURS,
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    order: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add the columns returned by ``build(w)``, where ``w`` orders each key's rows
-    by ``ts`` and frames may reach at most ``lookback`` rows back (and none
-    forward).
+    by ``order`` (default ``[ts]``) and frames may reach at most ``lookback``
+    rows back (and none forward).
 
     Blocked: each key is cut into blocks of ``max(block_rows, lookback)``
     positions; the last ``lookback`` rows of a block are copied into the next
     block so every frame is complete, and the copies are dropped afterwards.
     """
     keys = list(keys)
+    order = list(order) if order else [ts]
     if block_hours is None:
-        w = Window.partitionBy(*keys).orderBy(F.col(ts))
+        w = Window.partitionBy(*keys).orderBy(*order)
         return df.withColumns(build(w))
     size = max(int(block_rows), int(lookback), 1)
-    staged = with_position(df, keys, ts, block_hours).withColumn(_BLK, F.floor(F.col(_POS) / F.lit(size)).cast("long"))
+    staged = with_position(df, keys, ts, block_hours, order=order).withColumn(_BLK, F.floor(F.col(_POS) / F.lit(size)).cast("long"))
     own = staged.withColumn(_HALO, F.lit(False))
     halo = (
         staged.where((F.col(_POS) % F.lit(size)) >= F.lit(size - lookback))

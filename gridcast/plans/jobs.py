@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridcast.plans import analysis, cleaning, documents, features, relational
+from gridcast.plans import analysis, changes, cleaning, documents, features, relational
 from gridcast.plans.inputs import GridTables
 from gridcast.plans.relational import utc
 from gridcast.plans.warehouse import (
@@ -314,3 +314,58 @@ def expanding_folds_job(spark: SparkSession, root: str) -> DataFrame:
 
 def persistence_baseline_job(spark: SparkSession, root: str) -> DataFrame:
     return features.persistence_baseline(warehouse(spark, root), HOLDOUT_START)
+
+
+# Record changes -----------------------------------------------------------
+
+
+def validate_change_payloads_job(spark: SparkSession, root: str) -> DataFrame:
+    """Typed requests; rejected ones are also written to a quarantine folder."""
+    typed = changes.validate_change_payloads(GridTables(ensure_utc(spark), root).changes)
+    out = written(spark, typed, "change-payloads")
+    write_table(out.where("reject_reason is not null"), new_run_dir(spark, "change-quarantine"))
+    return out
+
+
+def _relational_applied(spark: SparkSession, root: str):
+    wh = warehouse(spark, root)
+    applied = changes.apply_relational_changes(wh.demand, wh.raw.changes)
+    run = new_run_dir(spark, "relational-changes")
+    statuses = written_to(spark, applied.statuses, f"{run}/statuses")
+    removed = written_to(spark, applied.removed_keys, f"{run}/removed_keys")
+    table = written_to(spark, applied.table, f"{run}/demand")
+    written_to(spark, changes.cascade(wh.generation, removed), f"{run}/generation")
+    written_to(spark, changes.cascade(wh.weather_observations, removed), f"{run}/weather_observations")
+    return statuses, table
+
+
+def written_to(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    write_table(df, path)
+    return spark.read.parquet(path)
+
+
+def relational_change_statuses_job(spark: SparkSession, root: str) -> DataFrame:
+    return _relational_applied(spark, root)[0]
+
+
+def relational_records_after_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    return _relational_applied(spark, root)[1]
+
+
+def _document_applied(spark: SparkSession, root: str):
+    raw = GridTables(ensure_utc(spark), root)
+    applied = changes.apply_document_changes(raw.documents, raw.changes)
+    run = new_run_dir(spark, "document-changes")
+    statuses = written_to(spark, applied.statuses, f"{run}/statuses")
+    from gridcast.sources.tables import read_documents, write_documents
+
+    docs = read_documents(spark, write_documents(applied.table, f"{run}/documents"))
+    return statuses, docs
+
+
+def document_change_statuses_job(spark: SparkSession, root: str) -> DataFrame:
+    return _document_applied(spark, root)[0]
+
+
+def documents_after_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    return _document_applied(spark, root)[1]
