@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridcast.plans import analysis, changes, cleaning, documents, features, relational
+from gridcast.plans import analysis, changes, cleaning, documents, features, forecasting, relational
 from gridcast.plans.inputs import GridTables
 from gridcast.plans.relational import utc
 from gridcast.plans.warehouse import (
@@ -19,7 +19,7 @@ from gridcast.plans.warehouse import (
     Warehouse,
     load_warehouse,
 )
-from gridcast.session import ensure_utc, new_run_dir
+from gridcast.session import ensure_utc, new_run_dir, shared_dir
 from gridcast.sources.tables import write_json_lines, write_table
 
 # Fixed parameters of the standard reports.
@@ -369,3 +369,79 @@ def document_change_statuses_job(spark: SparkSession, root: str) -> DataFrame:
 
 def documents_after_changes_job(spark: SparkSession, root: str) -> DataFrame:
     return _document_applied(spark, root)[1]
+
+
+# Models -------------------------------------------------------------------
+
+_FITTED: dict = {}
+
+
+def forecast_data(spark: SparkSession, root: str) -> forecasting.ForecastData:
+    """Training and test rows of ``root``, built once per session."""
+    key = ("data", spark.sparkContext.applicationId, root)
+    if key not in _FITTED:
+        _FITTED[key] = forecasting.ForecastData(warehouse(spark, root), HOLDOUT_START)
+    return _FITTED[key]
+
+
+def _tuned_forest(spark: SparkSession, root: str):
+    key = ("forest", spark.sparkContext.applicationId, root)
+    if key not in _FITTED:
+        _FITTED[key] = forecasting.tune_forest(forecast_data(spark, root))
+    return _FITTED[key]
+
+
+def _tuned_booster(spark: SparkSession, root: str):
+    key = ("booster", spark.sparkContext.applicationId, root)
+    if key not in _FITTED:
+        _FITTED[key] = forecasting.tune_booster(forecast_data(spark, root))
+    return _FITTED[key]
+
+
+def model_dir(spark: SparkSession, root: str) -> str:
+    """Where the next-hour model trained on ``root`` is saved."""
+    import hashlib
+
+    return shared_dir(spark, "models/next-hour-" + hashlib.sha1(root.encode()).hexdigest()[:16])
+
+
+def linear_forecast_job(spark: SparkSession, root: str) -> DataFrame:
+    return forecasting.linear_forecast(forecast_data(spark, root))
+
+
+def ridge_forecast_job(spark: SparkSession, root: str) -> DataFrame:
+    return forecasting.ridge_forecast(forecast_data(spark, root))
+
+
+def knn_forecast_job(spark: SparkSession, root: str) -> DataFrame:
+    return forecasting.knn_forecast(forecast_data(spark, root))
+
+
+def forest_forecast_job(spark: SparkSession, root: str) -> DataFrame:
+    return forecasting.forest_forecast(forecast_data(spark, root), _tuned_forest(spark, root))
+
+
+def forest_feature_importance_job(spark: SparkSession, root: str) -> DataFrame:
+    rows = forecasting.forest_feature_importance(_tuned_forest(spark, root)[1])
+    return spark.createDataFrame(rows, "feature string, importance double, rank int")
+
+
+def compare_models_job(spark: SparkSession, root: str) -> DataFrame:
+    return forecasting.compare_models(
+        forecast_data(spark, root), _tuned_forest(spark, root), _tuned_booster(spark, root)
+    )
+
+
+def train_forecaster_job(spark: SparkSession, root: str) -> DataFrame:
+    return forecasting.train_forecaster(forecast_data(spark, root), model_dir(spark, root), _tuned_booster(spark, root))
+
+
+def forecast_next_hour_job(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast with the saved model, training and saving it first if absent."""
+    path = model_dir(spark, root)
+    try:
+        model, meta = forecasting.load_forecaster(spark, path)
+    except FileNotFoundError:
+        forecasting.train_forecaster(forecast_data(spark, root), path, _tuned_booster(spark, root))
+        model, meta = forecasting.load_forecaster(spark, path)
+    return forecasting.forecast_next_hour(warehouse(spark, root), model, meta)
