@@ -445,3 +445,39 @@ def forecast_next_hour_job(spark: SparkSession, root: str) -> DataFrame:
         forecasting.train_forecaster(forecast_data(spark, root), path, _tuned_booster(spark, root))
         model, meta = forecasting.load_forecaster(spark, path)
     return forecasting.forecast_next_hour(warehouse(spark, root), model, meta)
+
+
+# Streams ------------------------------------------------------------------
+
+
+def stream_energy_ingest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the energy export as a stream; return the demand table it built."""
+    from gridcast.streaming import jobs as streams
+
+    run = new_run_dir(spark, "stream-energy")
+    streams.ingest_energy(ensure_utc(spark), f"{root.rstrip('/')}/energy_hourly*.parquet", run, f"{run}/_checkpoints")
+    return spark.read.parquet(f"{run}/demand")
+
+
+def stream_weather_hourly_means_job(spark: SparkSession, root: str) -> DataFrame:
+    """Maintain hourly city weather from the weather stream; return the result."""
+    from gridcast.streaming import jobs as streams
+
+    run = new_run_dir(spark, "stream-weather")
+    streams.weather_hourly_means(
+        ensure_utc(spark), f"{root.rstrip('/')}/weather_hourly*.parquet", f"{run}/means", f"{run}/_checkpoint"
+    )
+    return streams.latest_by_batch(spark, f"{run}/means", ["city", "ts"])
+
+
+def stream_record_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the change log as a stream to stored demand; return the table."""
+    from gridcast.streaming import jobs as streams
+
+    run = new_run_dir(spark, "stream-changes")
+    stored = f"{run}/stored_demand"
+    write_table(warehouse(spark, root).demand, stored)
+    streams.apply_change_stream(
+        ensure_utc(spark), f"{root.rstrip('/')}/record_changes*.parquet", stored, f"{run}/out", f"{run}/_checkpoint"
+    )
+    return streams.current_demand(spark, stored, f"{run}/out")
