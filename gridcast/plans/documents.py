@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from gridcast.functions import month_label, round_half_even, utc_text
 from gridcast.operators.series import latest_per_key, top_per_key
 
-LOAD = F.col("demand.total_load_actual")
+
+def nested_load():
+    """The nested ``demand.total_load_actual`` field."""
+    return F.col("demand.total_load_actual")
 
 
 def latest_document(docs: DataFrame) -> DataFrame:
@@ -26,7 +29,7 @@ def documents_in_range(docs: DataFrame, start, end, limit: int = 10) -> DataFram
     ``start <= timestamp <= end``, with their nested load."""
     rows = docs.where((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") <= F.lit(end)))
     top = top_per_key(rows, ["area_code"], [F.col("timestamp").asc(), F.col("_id").asc()], limit)
-    return top.select("area_code", "_id", "timestamp", LOAD.alias("total_load_actual"))
+    return top.select("area_code", "_id", "timestamp", nested_load().alias("total_load_actual"))
 
 
 def document_monthly_summary(docs: DataFrame, months: int = 12) -> DataFrame:
@@ -34,7 +37,7 @@ def document_monthly_summary(docs: DataFrame, months: int = 12) -> DataFrame:
     (2 places), half to even, and the document count, for the first ``months``
     labels of each area."""
     monthly = docs.groupBy("area_code", month_label("timestamp").alias("month")).agg(
-        F.avg(LOAD).alias("_load"),
+        F.avg(nested_load()).alias("_load"),
         F.avg("demand.price_actual").alias("_price"),
         F.count(F.lit(1)).alias("n_docs"),
     )
@@ -66,7 +69,7 @@ def city_temperatures(docs: DataFrame) -> DataFrame:
 def document_peaks(docs: DataFrame, k: int = 5) -> DataFrame:
     """Per area, the ``k`` documents with the highest nested load; ties go to
     the earlier timestamp, then the smaller _id."""
-    rows = docs.where(LOAD.isNotNull()).select("area_code", "_id", "timestamp", LOAD.alias("total_load_actual"))
+    rows = docs.where(nested_load().isNotNull()).select("area_code", "_id", "timestamp", nested_load().alias("total_load_actual"))
     top = top_per_key(
         rows,
         ["area_code"],
