@@ -35,6 +35,18 @@ _POS = "_gc_pos"
 _HALO = "_gc_halo"
 
 
+_KEY = "_gc_key"
+
+
+def _single_key(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
+    """Fold the key columns into one struct column.  Joins and partitions on a
+    struct treat null fields as equal, so rows whose key holds a null stay in
+    their own series instead of being lost at the block joins."""
+    if not keys:
+        return df, []
+    return df.withColumn(_KEY, F.struct(*[F.col(k) for k in keys])), [_KEY]
+
+
 def _time_block(ts: str, block_hours: int) -> Column:
     return F.floor(F.unix_seconds(F.col(ts)) / F.lit(block_hours * 3600)).cast("long")
 
@@ -85,6 +97,7 @@ def neighbours(
     if block_hours is None:
         return in_partition(df, keys).drop(*helper)
 
+    df, keys = _single_key(df, keys)
     df = df.withColumn(_BLK, _time_block(ts, block_hours))
     summary = df.groupBy(*keys, _BLK).agg(
         *[F.max(_known(c, axis)).alias(f"_last_{c}") for c in cols],
@@ -106,7 +119,7 @@ def neighbours(
     if want_next:
         filled.update({f"_next_{c}": F.coalesce(F.col(f"_next_{c}"), F.col(f"_cin_next_{c}")) for c in cols})
     out = out.withColumns(filled)
-    return out.drop(_BLK, *helper, *[f"_cin_prev_{c}" for c in cols], *[f"_cin_next_{c}" for c in cols])
+    return out.drop(_BLK, _KEY, *helper, *[f"_cin_prev_{c}" for c in cols], *[f"_cin_next_{c}" for c in cols])
 
 
 def _interpolated(c: str, axis: Column) -> Column:
@@ -174,14 +187,17 @@ def with_position(
     if block_hours is None:
         w = Window.partitionBy(*keys).orderBy(*order)
         return df.withColumn(name, F.row_number().over(w) - F.lit(1))
-    staged = df.withColumn(_BLK, _time_block(ts, block_hours))
+    had_key = _KEY in df.columns
+    staged, keys = (df, [_KEY]) if had_key else _single_key(df, keys)
+    staged = staged.withColumn(_BLK, _time_block(ts, block_hours))
     counts = staged.groupBy(*keys, _BLK).agg(F.count(F.lit(1)).alias("_gc_n"))
     before = Window.partitionBy(*keys).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, _BLK, F.coalesce(F.sum("_gc_n").over(before), F.lit(0)).alias("_gc_off"))
     w = Window.partitionBy(*keys, _BLK).orderBy(*order)
     out = staged.join(offsets, [*keys, _BLK], "inner")
     out = out.withColumn(name, F.col("_gc_off") + F.row_number().over(w) - F.lit(1))
-    return out.drop(_BLK, "_gc_off")
+    out = out.drop(_BLK, "_gc_off")
+    return out if had_key else out.drop(_KEY)
 
 
 def positional_window(
@@ -208,6 +224,7 @@ def positional_window(
         w = Window.partitionBy(*keys).orderBy(*order)
         return df.withColumns(build(w))
     size = max(int(block_rows), int(lookback), 1)
+    df, keys = _single_key(df, keys)
     staged = with_position(df, keys, ts, block_hours, order=order).withColumn(_BLK, F.floor(F.col(_POS) / F.lit(size)).cast("long"))
     own = staged.withColumn(_HALO, F.lit(False))
     halo = (
@@ -218,7 +235,7 @@ def positional_window(
     rows = own.unionByName(halo) if halo is not None else own
     w = Window.partitionBy(*keys, _BLK).orderBy(F.col(_POS))
     out = rows.withColumns(build(w)).where(~F.col(_HALO))
-    return out.drop(_BLK, _POS, _HALO)
+    return out.drop(_BLK, _POS, _HALO, _KEY)
 
 
 def add_lags(
