@@ -14,7 +14,8 @@ earlier ones, but no request is replayed in a loop:
   write to it (a create writes every field), which is an aggregation that
   combines map-side.
 
-The result is a new table; the input is never modified.
+The result is a new table; the input is never modified.  The ordered
+requests are checkpointed once to the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -87,7 +88,10 @@ def apply_changes(
         .when(action == "create", F.when(exists, F.lit(CONFLICT)).otherwise(F.lit(OK)))
         .otherwise(F.when(exists, F.lit(OK)).otherwise(F.lit(NOT_FOUND)))
     )
-    ev = ev.withColumn("status", status)
+    # Statuses and final rows both read the ordered requests: checkpoint them
+    # once so neither recomputes the windows, and a lost executor recomputes
+    # nothing upstream.
+    ev = ev.withColumn("status", status).checkpoint()
     statuses = ev.select("change_id", "status")
 
     ok = F.col("status") == OK

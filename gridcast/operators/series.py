@@ -48,7 +48,9 @@ def _single_key(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
 
 
 def _time_block(ts: str, block_hours: int) -> Column:
-    return F.floor(F.unix_seconds(F.col(ts)) / F.lit(block_hours * 3600)).cast("long")
+    # Never null, so joins on the block add no filter that would make the two
+    # sides of a plan differ and keep Spark from reusing their common input.
+    return F.coalesce(F.floor(F.unix_seconds(F.col(ts)) / F.lit(block_hours * 3600)).cast("long"), F.lit(-1).cast("long"))
 
 
 def _known(c: str, axis: str) -> Column:

@@ -30,6 +30,10 @@ def analysis_table(wh: Warehouse) -> DataFrame:
 
     Weather is reduced to one row per (area, hour) before it meets demand.
     """
+    return wh.reuse("analysis_table", lambda: _analysis_table(wh))
+
+
+def _analysis_table(wh: Warehouse) -> DataFrame:
     weather = (
         wh.clean_weather.join(wh.city_areas, "city_name", "inner")
         .groupBy("area_code", "ts")
@@ -184,6 +188,10 @@ def monthly_load_trend(wh: Warehouse) -> DataFrame:
 
 def regularize_hourly(wh: Warehouse) -> DataFrame:
     """Per area, load on a gap-free hourly grid; ``filled`` marks hours not read."""
+    return wh.reuse("regular_load", lambda: _regularize_hourly(wh))
+
+
+def _regularize_hourly(wh: Warehouse) -> DataFrame:
     parsed = cleaning.parse_energy(wh.raw.energy, [LOAD])
     return regularize(parsed, LOAD, ["area_code"], "ts", "load", wh.block_hours).select(
         "area_code", "ts", "load", "filled"

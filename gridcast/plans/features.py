@@ -67,8 +67,12 @@ def feature_frame(series: DataFrame, keys: Sequence[str] = ("area_code",), block
 
 def build_features(wh: Warehouse) -> DataFrame:
     """Per area, the feature frame of the regularised load."""
-    reg = regularize_hourly(wh).select("area_code", "ts", F.col("load").alias(TARGET))
-    return feature_frame(reg, ["area_code"], wh.block_hours)
+
+    def build():
+        reg = regularize_hourly(wh).select("area_code", "ts", F.col("load").alias(TARGET))
+        return feature_frame(reg, ["area_code"], wh.block_hours)
+
+    return wh.reuse("features", build)
 
 
 def complete(df: DataFrame, cols: Sequence[str] = (*FEATURES, TARGET)) -> DataFrame:

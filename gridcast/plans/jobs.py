@@ -9,6 +9,7 @@ the table read back, which also cuts the lineage of the plan that built it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridcast.plans import analysis, changes, cleaning, documents, features, forecasting, relational
 from gridcast.plans.inputs import GridTables
@@ -28,8 +29,16 @@ REPORT_WEEK = (utc("2022-03-01 00:00"), utc("2022-03-07 23:00"))
 PAGE_SKIP, PAGE_LIMIT = 200, 100
 
 
+_WAREHOUSES: dict = {}
+
+
 def warehouse(spark: SparkSession, root: str) -> Warehouse:
-    return Warehouse(GridTables(ensure_utc(spark), root))
+    """The staged warehouse of ``root`` for this session: shared tables are
+    derived once and checkpointed, then reused by every later question."""
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _WAREHOUSES:
+        _WAREHOUSES[key] = Warehouse(GridTables(ensure_utc(spark), root), stage=True)
+    return _WAREHOUSES[key]
 
 
 def written(spark: SparkSession, df: DataFrame, name: str, schema=None) -> DataFrame:
@@ -327,7 +336,17 @@ def validate_change_payloads_job(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+_APPLIED: dict = {}
+
+
 def _relational_applied(spark: SparkSession, root: str):
+    key = ("relational", spark.sparkContext.applicationId, root)
+    if key not in _APPLIED:
+        _APPLIED[key] = _apply_relational(spark, root)
+    return _APPLIED[key]
+
+
+def _apply_relational(spark: SparkSession, root: str):
     wh = warehouse(spark, root)
     applied = changes.apply_relational_changes(wh.demand, wh.raw.changes)
     run = new_run_dir(spark, "relational-changes")
@@ -353,6 +372,13 @@ def relational_records_after_changes_job(spark: SparkSession, root: str) -> Data
 
 
 def _document_applied(spark: SparkSession, root: str):
+    key = ("document", spark.sparkContext.applicationId, root)
+    if key not in _APPLIED:
+        _APPLIED[key] = _apply_documents(spark, root)
+    return _APPLIED[key]
+
+
+def _apply_documents(spark: SparkSession, root: str):
     raw = GridTables(ensure_utc(spark), root)
     applied = changes.apply_document_changes(raw.documents, raw.changes)
     run = new_run_dir(spark, "document-changes")
@@ -481,3 +507,44 @@ def stream_record_changes_job(spark: SparkSession, root: str) -> DataFrame:
         ensure_utc(spark), f"{root.rstrip('/')}/record_changes*.parquet", stored, f"{run}/out", f"{run}/_checkpoint"
     )
     return streams.current_demand(spark, stored, f"{run}/out")
+
+
+# Supplied-model scoring ---------------------------------------------------
+
+
+def score_dense_network_job(spark: SparkSession, root: str) -> DataFrame:
+    """Score the holdout rows with a dense ReLU network.  The network supplied
+    here encodes the least-squares fit of the training rows (on scaled
+    features and target), so its unscaled output must equal the linear
+    forecast; any other network plugs in the same way."""
+    import numpy as np
+
+    from gridcast.operators import models
+    from gridcast.plans import scoring
+
+    data = forecast_data(spark, root)
+    g = models.gram_by(data.train, features.FEATURES, features.TARGET)[None]
+    sc = models.Scaling.from_gram(g)
+    n = g.n
+    y_mean = g.m[0, -1] / n
+    y_sd = float(np.sqrt(max(g.m[-1, -1] / n - y_mean**2, 0.0))) or 1.0
+    raw_beta = models.solve_ridge(g, 0.0, sc)
+    # coefficients of the same model on scaled inputs and scaled target
+    beta_scaled = np.r_[raw_beta[0] + raw_beta[1:] @ sc.mean, raw_beta[1:] * sc.sd]
+    beta_scaled = np.r_[(beta_scaled[0] - y_mean) / y_sd, beta_scaled[1:] / y_sd]
+    network = scoring.dense_relu(scoring.linear_as_dense(beta_scaled))
+    scored = scoring.score_dense(data.test, network, sc, y_mean, y_sd)
+    return scored.select("area_code", "ts", F.col(features.TARGET).alias("actual"), "prediction")
+
+
+def score_sequence_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """Scale, window and score 24-hour sequences of the holdout with a
+    recurrent model, then unscale.  The model supplied here carries the latest
+    load through its state, so its output must equal the previous hour's load."""
+    from gridcast.plans import scoring
+
+    windows = features.sequence_windows(warehouse(spark, root))
+    means, sds = scoring.signal_scaling(windows, HOLDOUT_START)
+    holdout = windows.where(F.col("ts") >= F.lit(HOLDOUT_START))
+    scored = scoring.score_sequences(holdout, scoring.carry_last_load(), means, sds)
+    return scored.select("area_code", "ts", F.col("target").alias("actual"), "prediction")

@@ -9,7 +9,7 @@ as stored, without re-reading them.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -146,30 +146,50 @@ def stored(df: DataFrame, cols) -> DataFrame:
 
 @dataclass
 class Warehouse:
-    """Cleaned series, dimensions, quarantine rules and stored tables of one load."""
+    """Cleaned series, dimensions, quarantine rules and stored tables of one load.
+
+    With ``stage=True`` every derived table that several questions share (the
+    cleaned series, the dimensions, the regular grid, the feature frame, the
+    analysis table) is computed once and checkpointed to the shared checkpoint
+    folder; later plans read it back instead of re-deriving it from the raw
+    exports, and a lost executor does not force recomputation from the raw
+    files.
+    """
 
     raw: GridTables
     block_hours: int | None = DEFAULT_BLOCK_HOURS
+    stage: bool = False
+    _staged: dict = field(default_factory=dict, repr=False)
 
-    @cached_property
+    def reuse(self, name: str, build) -> DataFrame:
+        """The table ``name``, built by ``build()`` once per warehouse."""
+        if name not in self._staged:
+            df = build()
+            self._staged[name] = df.checkpoint() if self.stage else df
+        return self._staged[name]
+
+    @property
     def clean_demand(self) -> DataFrame:
-        return cleaning.clean_energy_demand(self.raw.energy, self.block_hours)
+        return self.reuse("clean_demand", lambda: cleaning.clean_energy_demand(self.raw.energy, self.block_hours))
 
-    @cached_property
+    @property
     def clean_generation(self) -> DataFrame:
-        return cleaning.clean_energy_generation(self.raw.energy, self.raw.catalog, self.block_hours)
+        return self.reuse(
+            "clean_generation",
+            lambda: cleaning.clean_energy_generation(self.raw.energy, self.raw.catalog, self.block_hours),
+        )
 
-    @cached_property
+    @property
     def clean_weather(self) -> DataFrame:
-        return cleaning.clean_weather(self.raw.weather, self.block_hours)
+        return self.reuse("clean_weather", lambda: cleaning.clean_weather(self.raw.weather, self.block_hours))
 
-    @cached_property
+    @property
     def sources(self) -> DataFrame:
-        return build_source_dimension(self.raw.catalog)
+        return self.reuse("sources", lambda: build_source_dimension(self.raw.catalog))
 
-    @cached_property
+    @property
     def cities(self) -> DataFrame:
-        return build_city_dimension(self.raw.sites)
+        return self.reuse("cities", lambda: build_city_dimension(self.raw.sites))
 
     @cached_property
     def city_areas(self) -> DataFrame:
@@ -319,9 +339,8 @@ def load_warehouse(raw: GridTables, root: str, block_hours: int | None = DEFAULT
     write_table(wh.clean_generation, f"{stage}/clean_generation")
     write_table(wh.clean_weather, f"{stage}/clean_weather")
     staged = Warehouse(raw, block_hours)
-    staged.__dict__["clean_demand"] = spark.read.parquet(f"{stage}/clean_demand")
-    staged.__dict__["clean_generation"] = spark.read.parquet(f"{stage}/clean_generation")
-    staged.__dict__["clean_weather"] = spark.read.parquet(f"{stage}/clean_weather")
+    for name in ("clean_demand", "clean_generation", "clean_weather"):
+        staged._staged[name] = spark.read.parquet(f"{stage}/{name}")
 
     month = F.date_format("ts", "yyyy-MM")
     write_table(staged.sources, f"{root}/sources", SOURCES_SCHEMA)
