@@ -523,12 +523,11 @@ def score_dense_network_job(spark: SparkSession, root: str) -> DataFrame:
     from gridcast.plans import scoring
 
     data = forecast_data(spark, root)
-    g = models.gram_by(data.train, features.FEATURES, features.TARGET)[None]
+    g, raw_beta = forecasting.least_squares(data)
     sc = models.Scaling.from_gram(g)
     n = g.n
     y_mean = g.m[0, -1] / n
     y_sd = float(np.sqrt(max(g.m[-1, -1] / n - y_mean**2, 0.0))) or 1.0
-    raw_beta = models.solve_ridge(g, 0.0, sc)
     # coefficients of the same model on scaled inputs and scaled target
     beta_scaled = np.r_[raw_beta[0] + raw_beta[1:] @ sc.mean, raw_beta[1:] * sc.sd]
     beta_scaled = np.r_[(beta_scaled[0] - y_mean) / y_sd, beta_scaled[1:] / y_sd]
