@@ -53,6 +53,10 @@ def _time_block(ts: str, block_hours: int) -> Column:
     return F.coalesce(F.floor(F.unix_seconds(F.col(ts)) / F.lit(block_hours * 3600)).cast("long"), F.lit(-1).cast("long"))
 
 
+def _point(t: str, v: str) -> Column:
+    return F.when(F.col(t).isNotNull(), F.struct(F.col(t).alias("t"), F.col(v).alias("v")))
+
+
 def _known(c: str, axis: str) -> Column:
     return F.when(F.col(c).isNotNull(), F.struct(F.col(axis).alias("t"), F.col(c).alias("v")))
 
@@ -100,10 +104,23 @@ def neighbours(
         return in_partition(df, keys).drop(*helper)
 
     df, keys = _single_key(df, keys)
-    df = df.withColumn(_BLK, _time_block(ts, block_hours))
+    # One shuffle by (key, block) feeds both the block summary and the windows;
+    # both read the same exchange, so the input is computed once.
+    df = df.withColumn(_BLK, _time_block(ts, block_hours)).repartition(*keys, _BLK)
+    # Fixed-width aggregates (hash aggregation): the last and first known axis
+    # value and the value there, assembled into points afterwards.
+    t_known = {c: F.when(F.col(c).isNotNull(), F.col(axis)) for c in cols}
     summary = df.groupBy(*keys, _BLK).agg(
-        *[F.max(_known(c, axis)).alias(f"_last_{c}") for c in cols],
-        *[F.min(_known(c, axis)).alias(f"_first_{c}") for c in cols],
+        *[F.max(t_known[c]).alias(f"_lt_{c}") for c in cols],
+        *[F.max_by(F.col(c), t_known[c]).alias(f"_lv_{c}") for c in cols],
+        *[F.min(t_known[c]).alias(f"_ft_{c}") for c in cols],
+        *[F.min_by(F.col(c), t_known[c]).alias(f"_fv_{c}") for c in cols],
+    )
+    summary = summary.select(
+        *keys,
+        _BLK,
+        *[_point(f"_lt_{c}", f"_lv_{c}").alias(f"_last_{c}") for c in cols],
+        *[_point(f"_ft_{c}", f"_fv_{c}").alias(f"_first_{c}") for c in cols],
     )
     before = Window.partitionBy(*keys).orderBy(F.col(_BLK).asc()).rowsBetween(Window.unboundedPreceding, -1)
     after = Window.partitionBy(*keys).orderBy(F.col(_BLK).desc()).rowsBetween(Window.unboundedPreceding, -1)
@@ -191,7 +208,7 @@ def with_position(
         return df.withColumn(name, F.row_number().over(w) - F.lit(1))
     had_key = _KEY in df.columns
     staged, keys = (df, [_KEY]) if had_key else _single_key(df, keys)
-    staged = staged.withColumn(_BLK, _time_block(ts, block_hours))
+    staged = staged.withColumn(_BLK, _time_block(ts, block_hours)).repartition(*keys, _BLK)
     counts = staged.groupBy(*keys, _BLK).agg(F.count(F.lit(1)).alias("_gc_n"))
     before = Window.partitionBy(*keys).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, _BLK, F.coalesce(F.sum("_gc_n").over(before), F.lit(0)).alias("_gc_off"))

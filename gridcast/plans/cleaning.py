@@ -38,17 +38,19 @@ def parse_energy(raw: DataFrame, measures: Sequence[str]) -> DataFrame:
     ``time`` is local wall-clock text with its offset; the two copies of an
     hour at the autumn clock change carry different offsets and stay distinct.
     Rows whose time does not parse are dropped.  Repeated rows count once; if
-    two spellings of one instant ever disagreed, the one whose text sorts first
-    wins, so the result never depends on partitioning.
+    two spellings of one instant ever disagreed, one of them is chosen by a hash
+    of its text, so the result never depends on partitioning.
     """
     measures = list(measures)
     parsed = raw.select(
         "area_code",
         to_utc("time").alias("ts"),
-        F.struct(F.col("time").alias("_text"), *[nan_to_null(m).alias(m) for m in measures]).alias("_row"),
+        F.xxhash64("time").alias("_pick"),
+        *[nan_to_null(m).alias(m) for m in measures],
     ).where(F.col("ts").isNotNull() & F.col("area_code").isNotNull())
-    first = parsed.groupBy("area_code", "ts").agg(F.min("_row").alias("_row"))
-    return first.select("area_code", "ts", *[F.col("_row")[m].alias(m) for m in measures])
+    # Fixed-width aggregates run as a hash aggregation that combines copies
+    # map-side; every measure comes from the same (deterministically chosen) row.
+    return parsed.groupBy("area_code", "ts").agg(*[F.min_by(m, "_pick").alias(m) for m in measures])
 
 
 def clean_energy_demand(raw: DataFrame, block_hours: int | None = DEFAULT_BLOCK_HOURS) -> DataFrame:
@@ -91,11 +93,12 @@ def dedupe_weather(raw: DataFrame, trim_names: bool = True) -> DataFrame:
     parsed = raw.select(
         to_utc("dt_iso").alias("ts"),
         city.alias("city_name"),
-        F.struct(F.col("obs_id"), *[F.col(m) for m in WEATHER_MEASURES]).alias("_row"),
+        "obs_id",
+        *WEATHER_MEASURES,
     ).where(F.col("ts").isNotNull() & F.col("city_name").isNotNull())
-    first = parsed.groupBy("ts", "city_name").agg(F.min("_row").alias("_row"))
+    first = parsed.groupBy("ts", "city_name").agg(*[F.min_by(m, "obs_id").alias(m) for m in WEATHER_MEASURES])
     lo, hi = PRESSURE_RANGE_HPA
-    values = {m: nan_to_null(F.col("_row")[m]) for m in WEATHER_MEASURES}
+    values = {m: nan_to_null(F.col(m)) for m in WEATHER_MEASURES}
     values["pressure"] = mask_outside(values["pressure"], lo, hi)
     values["wind_speed"] = mask_outside(values["wind_speed"], None, WIND_SPEED_MAX_MS)
     return first.select("ts", "city_name", *[values[m].alias(m) for m in WEATHER_MEASURES])
