@@ -256,18 +256,26 @@ class Warehouse:
         d = self.clean_demand.where(F.col("total_load_actual").isNotNull())
         return stored(d, ENERGY_MEASURES).select(*DEMAND_SCHEMA.fieldNames())
 
-    @cached_property
+    @property
     def generation(self) -> DataFrame:
         """Stored generation of demand hours, with the source id."""
-        g = self.generation_checked.where(F.col("rule").isNull())
-        g = g.join(broadcast_if_small(self.sources.select("source_name", "source_id")), "source_name", "inner")
-        return stored(g, ["generation_mw"]).select(*GENERATION_SCHEMA.fieldNames())
 
-    @cached_property
+        def build():
+            g = self.generation_checked.where(F.col("rule").isNull())
+            g = g.join(broadcast_if_small(self.sources.select("source_name", "source_id")), "source_name", "inner")
+            return stored(g, ["generation_mw"]).select(*GENERATION_SCHEMA.fieldNames())
+
+        return self.reuse("generation", build)
+
+    @property
     def weather_observations(self) -> DataFrame:
         """Stored weather of cities with an area and a demand hour, with the city id."""
-        w = self.weather_checked.where(F.col("rule").isNull())
-        return stored(w, cleaning.WEATHER_MEASURES).select(*WEATHER_SCHEMA.fieldNames())
+
+        def build():
+            w = self.weather_checked.where(F.col("rule").isNull())
+            return stored(w, cleaning.WEATHER_MEASURES).select(*WEATHER_SCHEMA.fieldNames())
+
+        return self.reuse("weather_observations", build)
 
     @cached_property
     def documents(self) -> DataFrame:
