@@ -1,0 +1 @@
+"""DataFrame operators: keyed series windows, statistics, change application and models."""

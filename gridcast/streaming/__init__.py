@@ -1,0 +1 @@
+"""Structured Streaming versions of the ingest, hourly weather and change-log jobs."""
