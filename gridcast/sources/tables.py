@@ -95,7 +95,7 @@ def write_table(
 
     Missing columns become null, types are cast to the declared ones, files are
     partitioned by ``partition_by`` and sorted by ``sort_within`` inside each
-    file so time-range scans skip row groups.  Writing to the path being read
+    file so time-range scans skip partitions and row groups.  Writing to the path being read
     is refused: Spark would delete the input before reading it.
     """
     if schema is not None:
@@ -111,7 +111,10 @@ def write_table(
         raise ValueError(f"refusing to overwrite {path}, which the output is read from")
     writer = df
     if partition_by:
-        writer = writer.repartition(*partition_by)
+        # Range partitioning on (partition columns, sort columns) splits a large
+        # partition value over many tasks instead of sending it to one, and each
+        # task writes a narrow, sorted range, so files stay few and prunable.
+        writer = writer.repartitionByRange(*partition_by, *sort_within)
     if sort_within:
         writer = writer.sortWithinPartitions(*partition_by, *sort_within)
     w = writer.write.mode(mode)
