@@ -20,7 +20,7 @@ from gridcast.plans.warehouse import (
     Warehouse,
     load_warehouse,
 )
-from gridcast.session import ensure_utc, new_run_dir, shared_dir
+from gridcast.session import ensure_checkpoint_dir, ensure_utc, new_run_dir, shared_dir
 from gridcast.sources.tables import write_json_lines, write_table
 
 # Fixed parameters of the standard reports.
@@ -37,6 +37,7 @@ def warehouse(spark: SparkSession, root: str) -> Warehouse:
     derived once and checkpointed, then reused by every later question."""
     key = (spark.sparkContext.applicationId, root)
     if key not in _WAREHOUSES:
+        ensure_checkpoint_dir(spark)
         _WAREHOUSES[key] = Warehouse(GridTables(ensure_utc(spark), root), stage=True)
     return _WAREHOUSES[key]
 

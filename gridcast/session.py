@@ -52,3 +52,9 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path) if not path.startswith("/") else path
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``checkpoint()`` write under the shared checkpoint folder named by
+    ``spark.checkpoint.dir`` (see :func:`shared_dir`); returns that folder."""
+    return shared_dir(spark, "").rstrip("/")
