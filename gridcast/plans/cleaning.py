@@ -72,15 +72,18 @@ def clean_energy_generation(
 ) -> DataFrame:
     """Cleaned generation: one row per area, hour and catalogued source.
 
-    Every generation column is unpivoted (nulls kept), matched to the catalog
+    Every catalogued generation column is unpivoted (nulls kept), matched to the catalog
     by its header, and interpolated per (area, source) series.  Only catalog
     rows with a source name are used; a source with no value in an area yields
     null rows, never missing rows.
     """
-    cols = generation_columns(raw)
+    sources = catalog.where(F.col("source_name").isNotNull()).select("csv_header", "source_name")
+    # The catalog is a fixed list of sources: reading its headers lets the scan,
+    # de-duplication and unpivot carry only the catalogued columns.
+    headers = {r["csv_header"] for r in sources.select("csv_header").collect()}
+    cols = [c for c in generation_columns(raw) if c in headers]
     parsed = parse_energy(raw, cols)
     long = parsed.unpivot(["area_code", "ts"], cols, "csv_header", "generation_mw")
-    sources = catalog.where(F.col("source_name").isNotNull()).select("csv_header", "source_name")
     long = long.join(broadcast_if_small(sources), "csv_header", "inner").drop("csv_header")
     filled = interpolate(long, ["generation_mw"], ["area_code", "source_name"], "ts", "time", block_hours)
     return filled.select("area_code", "ts", "source_name", "generation_mw")
