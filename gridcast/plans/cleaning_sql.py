@@ -158,3 +158,73 @@ SELECT ts, count(*) AS n_cities, avg(temp) AS temp, avg(pressure) AS pressure,
 FROM clean_weather GROUP BY ts
 """
 )
+
+# Cleaned generation: the catalogued generation columns unpivoted with nulls
+# kept, then time interpolation per (area, source).
+CLEAN_GENERATION_CTE = """
+gen_parsed AS (
+    SELECT DISTINCT * EXCLUDE (time), timezone('UTC', CAST(time AS TIMESTAMPTZ)) AS ts
+    FROM (SELECT area_code, time, COLUMNS('^generation_') FROM energy_hourly)
+),
+gen_long AS (
+    SELECT g.area_code, g.ts, c.source_name, CASE WHEN isnan(g.v) THEN NULL ELSE g.v END AS v
+    FROM (SELECT * FROM gen_parsed UNPIVOT INCLUDE NULLS (v FOR csv_header IN (COLUMNS('^generation_')))) g
+    JOIN source_catalog c ON c.csv_header = g.csv_header AND c.source_name IS NOT NULL
+),
+gen_neighbours AS (
+    SELECT *, epoch(ts) AS e,
+        last_value(CASE WHEN v IS NOT NULL THEN epoch(ts) END IGNORE NULLS) OVER bk AS pt,
+        last_value(v IGNORE NULLS) OVER bk AS pv,
+        first_value(CASE WHEN v IS NOT NULL THEN epoch(ts) END IGNORE NULLS) OVER fw AS nt,
+        first_value(v IGNORE NULLS) OVER fw AS nv
+    FROM gen_long
+    WINDOW bk AS (PARTITION BY area_code, source_name ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+           fw AS (PARTITION BY area_code, source_name ORDER BY ts ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+),
+clean_generation AS (
+    SELECT area_code, ts, source_name,
+        coalesce(v, CASE WHEN pv IS NULL THEN nv WHEN nv IS NULL THEN pv WHEN nt = pt THEN pv
+                         ELSE pv + (nv - pv) * (e - pt) / (nt - pt) END) AS generation_mw
+    FROM gen_neighbours
+)
+"""
+
+CLEAN_ENERGY_GENERATION_SQL = "WITH" + CLEAN_GENERATION_CTE + "SELECT * FROM clean_generation"
+
+SOURCE_SHARES_SQL = (
+    "WITH"
+    + CLEAN_DEMAND_CTE
+    + ","
+    + CLEAN_GENERATION_CTE
+    + """
+, totals AS (
+    SELECT g.source_name, sum(g.generation_mw) AS total_mw
+    FROM clean_generation g SEMI JOIN stored_demand d ON g.area_code = d.area_code AND g.ts = d.ts
+    GROUP BY g.source_name
+)
+SELECT source_name, total_mw,
+       CASE WHEN sum(total_mw) OVER () <> 0 THEN 100 * total_mw / sum(total_mw) OVER () END AS pct
+FROM totals
+"""
+)
+
+GENERATION_MIX_SQL = (
+    "WITH"
+    + CLEAN_DEMAND_CTE
+    + ","
+    + CLEAN_GENERATION_CTE
+    + """
+, flagged AS (
+    SELECT coalesce(c.is_renewable, false) AS is_renewable,
+           sum(CAST(round(g.generation_mw, 2) AS DECIMAL(20, 2))) AS mw
+    FROM clean_generation g
+    SEMI JOIN stored_demand d ON g.area_code = d.area_code AND g.ts = d.ts
+    JOIN source_catalog c ON c.source_name = g.source_name
+    GROUP BY ALL
+)
+SELECT is_renewable,
+       CAST(round(mw / 1000000, 2) AS DOUBLE) AS total_twh,
+       CAST(round(100 * mw / sum(mw) OVER (), 1) AS DOUBLE) AS pct_of_total
+FROM flagged
+"""
+)
