@@ -228,3 +228,50 @@ SELECT is_renewable,
 FROM flagged
 """
 )
+
+WAREHOUSE_CONSTRAINT_VIOLATIONS_SQL = (
+    "WITH"
+    + CLEAN_DEMAND_CTE
+    + ","
+    + CLEAN_WEATHER_CTE
+    + """
+SELECT 'demand' AS table_name, 'load_null' AS rule, area_code, ts, CAST(NULL AS VARCHAR) AS item
+FROM clean_demand WHERE total_load_actual IS NULL
+UNION ALL
+SELECT 'weather',
+       CASE WHEN s.city_name IS NULL THEN 'unknown_city' WHEN s.area_code IS NULL THEN 'no_area'
+            ELSE 'no_demand_hour' END,
+       s.area_code, w.ts, w.city_name
+FROM clean_weather w
+LEFT JOIN weather_sites s ON s.city_name = w.city_name
+LEFT JOIN stored_demand d ON d.area_code = s.area_code AND d.ts = w.ts
+WHERE s.city_name IS NULL OR s.area_code IS NULL OR d.area_code IS NULL
+"""
+)
+
+LOAD_HISTOGRAM_SQL = (
+    "WITH"
+    + CLEAN_DEMAND_CTE
+    + """
+, s AS (
+    SELECT area_code, min(total_load_actual) AS lo, max(total_load_actual) AS hi, count(total_load_actual) AS n
+    FROM clean_demand WHERE total_load_actual IS NOT NULL GROUP BY area_code
+), g AS (
+    SELECT c.area_code, c.total_load_actual AS x, s.lo, s.hi, (s.hi - s.lo) / 60 AS w,
+           CAST(floor((c.total_load_actual - s.lo) / ((s.hi - s.lo) / 60)) AS INTEGER) + 1 AS guess
+    FROM clean_demand c JOIN s USING (area_code)
+    WHERE c.total_load_actual IS NOT NULL AND s.lo < s.hi
+), b AS (
+    SELECT area_code, lo, hi, w,
+           least(greatest(CASE WHEN x < lo + (guess - 1) * w THEN guess - 1
+                               WHEN x >= lo + guess * w THEN guess + 1 ELSE guess END, 1), 60) AS bin
+    FROM g
+), counts AS (SELECT area_code, bin, count(*) AS n FROM b GROUP BY ALL),
+grid AS (SELECT area_code, lo, hi, (hi - lo) / 60 AS w, unnest(range(1, 61)) AS bin FROM s WHERE lo < hi)
+SELECT grid.area_code, CAST(grid.bin AS INTEGER) AS bin, lo + (grid.bin - 1) * w AS lo,
+       CASE WHEN grid.bin = 60 THEN hi ELSE lo + grid.bin * w END AS hi, coalesce(counts.n, 0) AS n
+FROM grid LEFT JOIN counts ON counts.area_code = grid.area_code AND counts.bin = grid.bin
+UNION ALL
+SELECT area_code, 1, lo, hi, n FROM s WHERE lo = hi
+"""
+)
