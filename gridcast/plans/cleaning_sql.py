@@ -275,3 +275,50 @@ UNION ALL
 SELECT area_code, 1, lo, hi, n FROM s WHERE lo = hi
 """
 )
+
+MONTHLY_MIX_BY_AREA_SQL = (
+    "WITH"
+    + CLEAN_DEMAND_CTE
+    + ","
+    + CLEAN_GENERATION_CTE
+    + """
+, mix AS (
+    SELECT g.area_code, date_trunc('month', g.ts) AS month, coalesce(c.is_renewable, false) AS is_renewable,
+           sum(g.generation_mw) AS total_mwh
+    FROM clean_generation g
+    SEMI JOIN stored_demand d ON g.area_code = d.area_code AND g.ts = d.ts
+    JOIN source_catalog c ON c.source_name = g.source_name
+    GROUP BY ALL
+)
+SELECT *, CASE WHEN sum(total_mwh) OVER (PARTITION BY area_code, month) <> 0
+               THEN 100 * total_mwh / sum(total_mwh) OVER (PARTITION BY area_code, month) END AS pct
+FROM mix
+"""
+)
+
+RENEWABLES_PRICE_CORRELATION_SQL = (
+    "WITH"
+    + CLEAN_DEMAND_CTE
+    + ","
+    + CLEAN_GENERATION_CTE
+    + """
+, r AS (
+    SELECT area_code, ts,
+           max(CASE WHEN source_name = 'solar' THEN generation_mw END)
+           + max(CASE WHEN source_name = 'wind_onshore' THEN generation_mw END) AS renewables
+    FROM clean_generation WHERE source_name IN ('solar', 'wind_onshore') GROUP BY ALL
+), pairs AS (
+    SELECT d.area_code, r.renewables AS x, d.price_actual AS y
+    FROM clean_demand d LEFT JOIN r ON r.area_code = d.area_code AND r.ts = d.ts
+), agg AS (
+    SELECT area_code,
+           count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) AS n_pairs,
+           covar_samp(x, y) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) AS cv,
+           stddev_samp(x) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) AS sx,
+           stddev_samp(y) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) AS sy
+    FROM pairs GROUP BY area_code
+)
+SELECT area_code, n_pairs, CASE WHEN n_pairs >= 2 AND sx <> 0 AND sy <> 0 THEN cv / (sx * sy) END AS correlation
+FROM agg
+"""
+)

@@ -17,6 +17,8 @@ CASES = [
     ("generation_mix", jobs.generation_mix_job, cleaning_sql.GENERATION_MIX_SQL, ["is_renewable"], 0.11),
     ("warehouse_constraint_violations", jobs.constraint_violations_job, cleaning_sql.WAREHOUSE_CONSTRAINT_VIOLATIONS_SQL, ["table_name", "rule", "area_code", "ts", "item"], 0),
     ("load_histogram", jobs.load_histogram_job, cleaning_sql.LOAD_HISTOGRAM_SQL, ["area_code", "bin"], 1e-6),
+    ("monthly_mix_by_area", jobs.monthly_mix_by_area_job, cleaning_sql.MONTHLY_MIX_BY_AREA_SQL, ["area_code", "month", "is_renewable"], 1e-6),
+    ("renewables_price_correlation", jobs.renewables_price_correlation_job, cleaning_sql.RENEWABLES_PRICE_CORRELATION_SQL, ["area_code"], 1e-9),
     ("build_source_dimension", jobs.source_dimension_job, cleaning_sql.BUILD_SOURCE_DIMENSION_SQL, ["source_id"], 0),
     ("build_city_dimension", jobs.city_dimension_job, cleaning_sql.BUILD_CITY_DIMENSION_SQL, ["city_id"], 0),
     ("city_weather_means", jobs.city_weather_means_job, cleaning_sql.CITY_WEATHER_MEANS_SQL, ["city_name"], 0.011),
