@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the questions on stored demand."""
 
-from gridcast.plans.cleaning_sql import CLEAN_DEMAND_CTE
+from gridcast.plans.cleaning_sql import CLEAN_DEMAND_CTE, CLEAN_GENERATION_CTE, CLEAN_WEATHER_CTE
 
 _WITH = "WITH" + CLEAN_DEMAND_CTE
 
@@ -155,3 +155,57 @@ FROM clean_demand
 WINDOW w AS (PARTITION BY area_code ORDER BY ts ROWS BETWEEN 23 PRECEDING AND CURRENT ROW)
 """
 )
+
+# Stored weather observations: cleaned weather of cities with an area, at hours
+# that have a stored demand row, rounded as stored.
+_STORED_WEATHER = """
+, stored_weather AS (
+    SELECT s.area_code, w.ts, round(w.temp, 2) AS temp, round(w.humidity, 1) AS humidity
+    FROM clean_weather w JOIN weather_sites s ON s.city_name = w.city_name
+    SEMI JOIN stored_demand d ON d.area_code = s.area_code AND d.ts = w.ts
+    WHERE s.area_code IS NOT NULL
+)
+"""
+
+LATEST_SNAPSHOT_SQL = (
+    "WITH"
+    + CLEAN_DEMAND_CTE
+    + ","
+    + CLEAN_WEATHER_CTE
+    + ","
+    + CLEAN_GENERATION_CTE
+    + _STORED_WEATHER
+    + """
+, latest AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY area_code ORDER BY ts DESC) AS rn FROM stored_demand)
+    WHERE rn = 1
+), temps AS (
+    SELECT area_code, ts, avg(temp) AS t FROM stored_weather SEMI JOIN latest USING (area_code, ts) GROUP BY ALL
+), gen AS (
+    SELECT area_code, ts, sum(round(generation_mw, 2)) AS total
+    FROM clean_generation SEMI JOIN latest USING (area_code, ts) GROUP BY ALL
+)
+SELECT l.area_code, l.ts, l.total_load_actual, l.price_actual,
+       round(temps.t, 2) AS avg_temp_c, round(gen.total, 0) AS total_generation_mw
+FROM latest l LEFT JOIN temps USING (area_code, ts) LEFT JOIN gen USING (area_code, ts)
+"""
+)
+
+PEAK_HOURS_WITH_WEATHER_SQL = (
+    "WITH"
+    + CLEAN_DEMAND_CTE
+    + ","
+    + CLEAN_WEATHER_CTE
+    + _STORED_WEATHER
+    + """
+, hours AS (SELECT area_code, ts, avg(temp) AS t, avg(humidity) AS h FROM stored_weather GROUP BY ALL)
+SELECT area_code, CAST(rn AS INTEGER) AS rank, ts, total_load_actual,
+       round(t, 2) AS avg_temp_c, round(h, 0) AS avg_humidity
+FROM (
+    SELECT d.area_code, d.ts, d.total_load_actual, hours.t, hours.h,
+           row_number() OVER (PARTITION BY d.area_code ORDER BY d.total_load_actual DESC, d.ts) AS rn
+    FROM stored_demand d JOIN hours USING (area_code, ts)
+)
+WHERE rn <= 5
+"""
+)

@@ -23,6 +23,8 @@ CASES = [
     ("build_city_dimension", jobs.city_dimension_job, cleaning_sql.BUILD_CITY_DIMENSION_SQL, ["city_id"], 0),
     ("city_weather_means", jobs.city_weather_means_job, cleaning_sql.CITY_WEATHER_MEANS_SQL, ["city_name"], 0.011),
     ("national_weather_mean", jobs.national_weather_mean_job, cleaning_sql.NATIONAL_WEATHER_MEAN_SQL, ["ts"], 0.011),
+    ("latest_snapshot", jobs.latest_snapshot_job, relational_sql.LATEST_SNAPSHOT_SQL, ["area_code"], 0.011),
+    ("peak_hours_with_weather", jobs.peak_hours_job, relational_sql.PEAK_HOURS_WITH_WEATHER_SQL, ["area_code", "rank"], 0.011),
     ("demand_in_range", jobs.demand_in_range_job, relational_sql.DEMAND_IN_RANGE_SQL, ["area_code", "ts"], 0.011),
     ("monthly_summary", jobs.monthly_summary_job, relational_sql.MONTHLY_SUMMARY_SQL, ["area_code", "month"], 1.0),
     ("list_records_page", jobs.list_records_page_job, relational_sql.LIST_RECORDS_PAGE_SQL, ["position"], 0.011),
