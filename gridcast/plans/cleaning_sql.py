@@ -106,8 +106,10 @@ weather_neighbours AS (
 ),
 clean_weather AS (
     SELECT ts, city_name,
-        round_even(coalesce(t, CASE WHEN t_pv IS NULL THEN t_nv WHEN t_nv IS NULL THEN t_pv WHEN t_nt = t_pt THEN t_pv
-                         ELSE t_pv + (t_nv - t_pv) * (e - t_pt) / (t_nt - t_pt) END) - 273.15, 2) AS temp,
+        -- half to even on the value's shortest decimal text, as Spark rounds doubles
+        CAST(round_even(CAST(CAST(coalesce(t, CASE WHEN t_pv IS NULL THEN t_nv WHEN t_nv IS NULL THEN t_pv
+                         WHEN t_nt = t_pt THEN t_pv ELSE t_pv + (t_nv - t_pv) * (e - t_pt) / (t_nt - t_pt) END)
+                         - 273.15 AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS temp,
         coalesce(pr, CASE WHEN pr_pv IS NULL THEN pr_nv WHEN pr_nv IS NULL THEN pr_pv WHEN pr_nt = pr_pt THEN pr_pv
                          ELSE pr_pv + (pr_nv - pr_pv) * (e - pr_pt) / (pr_nt - pr_pt) END) AS pressure,
         coalesce(h, CASE WHEN h_pv IS NULL THEN h_nv WHEN h_nv IS NULL THEN h_pv WHEN h_nt = h_pt THEN h_pv

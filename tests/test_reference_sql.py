@@ -4,7 +4,7 @@ smallest scale and on the copy with nulls, repeats and repeated keys."""
 import duckdb
 import pytest
 
-from gridcast.plans import analysis_sql, cleaning_sql, documents_sql, jobs, relational_sql
+from gridcast.plans import analysis_sql, analysis_table_sql, cleaning_sql, documents_sql, jobs, relational_sql
 from gridcast.sources.tables import RAW_TABLES
 
 from conftest import assert_same_rows
@@ -19,6 +19,9 @@ CASES = [
     ("load_histogram", jobs.load_histogram_job, cleaning_sql.LOAD_HISTOGRAM_SQL, ["area_code", "bin"], 1e-6),
     ("monthly_mix_by_area", jobs.monthly_mix_by_area_job, cleaning_sql.MONTHLY_MIX_BY_AREA_SQL, ["area_code", "month", "is_renewable"], 1e-6),
     ("renewables_price_correlation", jobs.renewables_price_correlation_job, cleaning_sql.RENEWABLES_PRICE_CORRELATION_SQL, ["area_code"], 1e-9),
+    ("analysis_table", jobs.analysis_table_job, analysis_table_sql.ANALYSIS_TABLE_SQL, ["area_code", "ts"], 1e-6),
+    ("load_temperature_correlation", jobs.load_temperature_correlation_job, analysis_table_sql.LOAD_TEMPERATURE_CORRELATION_SQL, ["area_code"], 1e-9),
+    ("area_daily_report", jobs.area_daily_report_job, analysis_table_sql.AREA_DAILY_REPORT_SQL, ["area_code", "day"], 1e-6),
     ("build_source_dimension", jobs.source_dimension_job, cleaning_sql.BUILD_SOURCE_DIMENSION_SQL, ["source_id"], 0),
     ("build_city_dimension", jobs.city_dimension_job, cleaning_sql.BUILD_CITY_DIMENSION_SQL, ["city_id"], 0),
     ("city_weather_means", jobs.city_weather_means_job, cleaning_sql.CITY_WEATHER_MEANS_SQL, ["city_name"], 0.011),
