@@ -24,18 +24,19 @@ def shared_dir(spark: SparkSession, name: str) -> str:
 
     Jobs that cut lineage or stage intermediate tables write under
     ``spark.checkpoint.dir`` so that every executor can read the result after a
-    node is lost.  When the setting is absent (a local session in a test), one is
-    created and recorded on the session, never used on a cluster.
+    node is lost.  Only a local session may leave the setting out; it then gets a
+    temporary folder.  On a cluster that is an error, since executors would each
+    write to a disk of their own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="gridcast-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    root = root.rstrip("/")
-    return f"{root}/{name}"
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return f"{root.rstrip('/')}/{name}"
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
