@@ -96,8 +96,7 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     inside[1:-1] = ~_IS_SPACE[data]
     starts = np.flatnonzero(inside[1:] & ~inside[:-1])
     ends = np.flatnonzero(inside[:-1] & ~inside[1:])
-    cuts = offsets[1:-1]
-    cuts = np.unique(cuts[(cuts > 0) & (cuts < len(data))])
+    cuts = offsets[1:-1][np.diff(offsets[1:]) > 0]
     cuts = cuts[inside[cuts] & inside[cuts + 1]]  # a text ends in a word and the next begins with one
     if len(cuts):
         starts, ends = np.sort(np.concatenate([starts, cuts])), np.sort(np.concatenate([ends, cuts]))
@@ -105,6 +104,14 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return hashes, starts, ends, np.searchsorted(starts, offsets)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in ascending order."""
+    values = np.sort(values)
+    fresh = np.ones(len(values), bool)
+    fresh[1:] = values[1:] != values[:-1]
+    return values[fresh]
+
+
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ``width``-word shingles of each text, sorted, and their bounds.
 
@@ -118,5 +125,5 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.
     ends = np.minimum(starts + width, bounds[text + 1])
     found = mix(window_hashes(hashes, starts, ends, WORD_BASE))
     limits = np.concatenate([[0], np.cumsum(n)])
-    parts = [np.unique(found[a:b]) for a, b in zip(limits[:-1], limits[1:], strict=True)]
+    parts = [distinct(found[a:b]) for a, b in zip(limits[:-1], limits[1:], strict=True)]
     return np.concatenate([np.empty(0, np.uint64), *parts]), np.concatenate([[0], np.cumsum([len(p) for p in parts], dtype=np.int64)])

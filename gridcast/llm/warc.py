@@ -246,7 +246,8 @@ def read_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES, with_data
         paths = (p for batch in batches for p in batch["path"].to_pylist())
         yield from _rows(itertools.chain.from_iterable(map(rows, paths)), _RECORD_SCHEMA, 4 << 20)
 
-    return archives.select("path").repartition("path").mapInArrow(load, RECORDS)
+    files = archives.select("path")
+    return files.repartition(max(1, files.count())).mapInArrow(load, RECORDS)
 
 
 def with_revisits(chunks: DataFrame, digests: DataFrame, min_bytes: int = 0) -> DataFrame:
