@@ -20,7 +20,7 @@ from tokenizers import Regex, Tokenizer, models, normalizers
 
 from gridcast.llm.bytehash import text_slices
 from gridcast.llm.staging import read
-from gridcast.llm.wordwise import WordwiseEncoder, remembered, tokenizer_file
+from gridcast.llm.wordwise import WordwiseEncoder, end_to_end, remembered, tokenizer_file
 
 SPACE = "▁"
 
@@ -90,14 +90,14 @@ class PieceCodec:
             return bytes([int(piece.piece[1:-1], 16)])
         return {UNKNOWN: " \u2047 ".encode(), CONTROL: b""}.get(piece.type, piece.piece.replace(SPACE, " ").encode())
 
-    def _parts(self, texts: list[str]) -> list[list[int]]:
+    def _parts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [e.ids for e in self._backend.encode_batch_fast([t.replace(" ", SPACE) for t in texts], add_special_tokens=False)]
         # SentencePiece puts the space in front by itself, but not before nothing.
         known = self._judge.encode([t[1:] if self._prefix else t for t in texts], num_threads=self._threads)
         for i, (ours, theirs) in enumerate(zip(found, known, strict=True)):
             if ours != theirs and texts[i] != " ":
                 found[i] = [theirs[0] | int(self._DIFFERS), *theirs[1:]] if theirs else []
-        return found
+        return end_to_end(found)
 
     def prepare(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Normalised texts, with a space in front of each that isn't empty."""

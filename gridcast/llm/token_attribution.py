@@ -7,7 +7,6 @@ cross an edge.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,22 +16,13 @@ from pyspark.sql import functions as F
 
 from gridcast.llm.bytehash import text_slices
 from gridcast.llm.staging import read
-from gridcast.llm.wordwise import byte_bpe_encoder, remembered, tokenizer_file
+from gridcast.llm.wordwise import byte_bpe_encoder, remembered, token_sizes, tokenizer_file
 
 # Who gets a token that crosses an edge: the section with its first byte, the one with its last, or
 # each section by its share of the token's bytes.
 RULES = ("first", "last", "shared")
 
 
-def token_sizes(path: str) -> np.ndarray:
-    """The length in bytes of the text of every id of a byte-level tokenizer file."""
-    with open(path, encoding="utf-8") as file:
-        spec = json.load(file)
-    sizes = {i: len(piece) for piece, i in spec["model"]["vocab"].items()}  # a letter stands for each byte
-    sizes |= {t["id"]: len(t["content"].encode()) for t in spec["added_tokens"]}
-    return np.array([sizes.get(i, 0) for i in range(max(sizes) + 1)])
-
-
 def running_tokens(sizes: np.ndarray, rule: str) -> np.ndarray:
     """The tokens before each byte, for tokens of these sizes end to end."""
     ends = np.cumsum(sizes)

@@ -7,11 +7,15 @@ which saves most of the work: words repeat far more than texts.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable, Sequence
+from itertools import chain, compress
+from operator import not_
 
 import numpy as np
 import pandas as pd
+from tokenizers import Tokenizer
 
 from gridcast.llm.bytehash import BYTE_BASE, mix, window_hashes
 
@@ -21,18 +25,22 @@ REMEMBERED_PARTS = 2_000_000
 # Parts encoded in one call of the tokenizer.
 PARTS_PER_CALL = 50_000
 
+# Parts joined to one text for the tokenizer.
+PARTS_PER_TEXT = 16
+
 # First bytes of characters among which some are white space outside ASCII.
 _DOUBTFUL = np.zeros(256, bool)
 _DOUBTFUL[[0xC2, 0xE1, 0xE2, 0xE3]] = True
 
 
 class WordwiseEncoder:
-    """``encode`` takes texts and returns their ids, and must encode a text like its parts.
+    """``encode`` takes texts and returns their ids end to end and how many each has.
 
-    ``cuts`` holds the white-space bytes before which a text may be cut.
+    It must encode a text like its parts.  ``cuts`` holds the white-space bytes before which a text
+    may be cut.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], cuts: bytes = b" \n"):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], cuts: bytes = b" \n"):
         self._encode = encode
         self._is_cut = np.zeros(256, bool)
         self._is_cut[list(cuts)] = True
@@ -85,9 +93,8 @@ class WordwiseEncoder:
         found = []
         for at in range(0, len(keys), PARTS_PER_CALL):
             span = slice(at, at + PARTS_PER_CALL)
-            found += self._encode([raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[span].tolist(), ends[span].tolist(), strict=True)])
-        counts = np.fromiter(map(len, found), np.int64, len(found))
-        fresh = np.fromiter((i for ids in found for i in ids), np.uint32, int(counts.sum()))
+            found.append(self._encode([raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[span].tolist(), ends[span].tolist(), strict=True)]))
+        fresh, counts = (np.concatenate(x) for x in zip(*found, strict=True))
         all_keys = np.concatenate([self._keys, keys])
         order = np.argsort(all_keys, kind="stable")
         self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(counts) - counts])[order]
@@ -111,10 +118,42 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def end_to_end(lists: Sequence[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of ids as one array, and the length of each."""
+    counts = np.fromiter(map(len, lists), np.int64, len(lists))
+    return np.fromiter(chain.from_iterable(lists), np.uint32, int(counts.sum())), counts
+
+
+def token_sizes(path: str) -> np.ndarray:
+    """The length in bytes of the text of every id of a byte-level tokenizer file."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    sizes = {i: len(piece) for piece, i in spec["model"]["vocab"].items()}  # a letter stands for each byte
+    sizes |= {t["id"]: len(t["content"].encode()) for t in spec["added_tokens"]}
+    return np.array([sizes.get(i, 0) for i in range(max(sizes) + 1)])
+
+
 def byte_bpe_encoder(path: str) -> WordwiseEncoder:
     """An encoder for a byte-level BPE tokenizer file of the tokenizers library."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker for each core
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    return WordwiseEncoder(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+    tokenizer, sizes = Tokenizer.from_file(path), token_sizes(path)
+
+    def ids_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return end_to_end([e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+
+    def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # A call costs less for a few parts joined again; the bytes of the tokens show where each ends.
+        joins = [t[0] in " \n" and not t[-1].isspace() for t in texts]
+        parts, alone = (list(compress(texts, flags)) for flags in (joins, map(not_, joins)))
+        ids, _ = ids_of(["".join(parts[i : i + PARTS_PER_TEXT]) for i in range(0, len(parts), PARTS_PER_TEXT)])
+        ends = np.cumsum([len(t.encode()) for t in parts], dtype=np.int64)
+        bounds = np.searchsorted(np.cumsum(sizes[ids]), ends, side="right")
+        rest, rest_counts = ids_of(alone)
+        counts = np.concatenate([np.diff(bounds, prepend=0), rest_counts])
+        starts = np.cumsum(counts) - counts
+        order = np.argsort(np.argsort(~np.array(joins), kind="stable"))  # where each text's ids are now
+        counts, starts = counts[order], starts[order]
+        before = np.cumsum(counts) - counts
+        return np.concatenate([ids, rest])[np.repeat(starts - before, counts) + np.arange(counts.sum())], counts
+
+    return WordwiseEncoder(encode)
