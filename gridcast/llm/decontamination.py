@@ -176,6 +176,12 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     return found
 
 
+def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``documents``, all columns, whose text holds no item of the benchmark."""
+    leaks = benchmark_leaks(documents, benchmark).select(F.col("doc_id").alias("id")).distinct()
+    return documents.join(leaks, documents["doc_id"] == F.col("id"), "left_anti")
+
+
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item found in the documents."""
     return benchmark_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))

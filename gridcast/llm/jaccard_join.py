@@ -200,6 +200,18 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     return signed.join(of_class, ["fingerprint", "n_shingles"], "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
+def keep_one_of_each_group(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents``, all columns, without near copies: of each group the smallest id stays.
+
+    Of repeated rows one stays, and so do rows without an id.
+    """
+    groups = similar_documents(documents).groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count("*").alias("n"))
+    groups = stage(groups.where("n > 1 or first != doc_id").select(F.col("doc_id").alias("id"), (F.col("first") != F.col("doc_id")).alias("copy")), "copies")
+    single = documents.join(groups.select("id"), documents["doc_id"] == F.col("id"), "left_anti")
+    repeated = documents.join(groups.where("not copy").select("id"), documents["doc_id"] == F.col("id"), "left_semi")
+    return single.union(repeated.dropDuplicates(["doc_id"]))
+
+
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-copy group of every document."""
     return similar_documents(read(spark, folder, "documents"))

@@ -190,6 +190,17 @@ def score(documents: DataFrame, model: QualityModel) -> DataFrame:
     return texts.mapInArrow(scored, "doc_id long, score double")
 
 
+def keep_good(documents: DataFrame, model: QualityModel, least: float = KEEP_SCORE) -> DataFrame:
+    """The rows of ``documents``, all columns, whose text scores at least ``least``."""
+
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b, data, offsets in text_slices(batch["text"]):
+                yield batch.slice(a, b - a).filter(pa.array(model.score(document_statistics(data, offsets)) >= least))
+
+    return documents.mapInArrow(good, documents.schema)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document, with the decision at :data:`KEEP_SCORE` and whether its label was held out."""
     documents = read(spark, folder, "documents")

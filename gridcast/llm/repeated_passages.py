@@ -339,6 +339,25 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     return found.withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
 
 
+def cut_repeats(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents``, all columns, with repeated passages cut from ``text``.
+
+    A character that a cut leaves incomplete goes too.  ``n_chars``, if there is one, is counted anew.
+    """
+
+    def readable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [(kept or b"").decode("utf-8", "ignore") for kept in batch["kept"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.string())], ["id", "left"])
+
+    left = remove_repeats(documents).select("doc_id", "kept").mapInArrow(readable, "id long, left string")
+    about = documents.drop("text").dropDuplicates(["doc_id"])
+    found = left.join(about, F.col("id").eqNullSafe(about["doc_id"])).withColumn("text", F.col("left"))
+    if "n_chars" in documents.columns:
+        found = found.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
+    return found.select(*documents.columns)
+
+
 def passage_report(spark: SparkSession, folder: str) -> DataFrame:
     """What removing repeated passages takes from each document, and a digest of what stays."""
     cleaned = remove_repeats(read(spark, folder, "documents"))
