@@ -20,8 +20,10 @@ ISO_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-
 
 def to_utc(c) -> Column:
     """Parse ISO-8601 text (space or ``T`` before the hour, with or without an offset)
-    to a UTC instant; text that does not parse becomes null instead of failing."""
-    return F.try_to_timestamp(as_col(c))
+    to a UTC instant; text that does not parse becomes null instead of failing.  A bare
+    time such as ``12:30`` is null too: it would stand for another instant every day."""
+    c = as_col(c)
+    return F.when(F.trim(c.cast("string")).like("____-__-__%"), F.try_to_timestamp(c))
 
 
 def instant_with_offset(c) -> Column:

@@ -46,7 +46,7 @@ def _analysis_table(wh: Warehouse) -> DataFrame:
 
 def describe_measures(wh: Warehouse) -> DataFrame:
     """Per area and demand measure: n, mean, deviation, min, quartiles, max."""
-    return stats.describe(wh.clean_demand, ["area_code"], ENERGY_MEASURES).where(F.col("n") > 0)
+    return stats.describe(wh.clean_demand, ["area_code"], ENERGY_MEASURES)
 
 
 def raw_null_profile(energy: DataFrame, weather: DataFrame) -> DataFrame:
@@ -139,6 +139,12 @@ def seasonal_load_profile(wh: Warehouse) -> DataFrame:
     )
 
 
+def hourly_profile_by_month(wh: Warehouse) -> DataFrame:
+    """Per area, mean load by hour of day within each calendar month, both in UTC."""
+    rows = wh.clean_demand.groupBy("area_code", F.month("ts").alias("month"), F.hour("ts").alias("hour"))
+    return rows.agg(F.count(F.lit(1)).alias("n_rows"), F.avg(LOAD).alias("mean_load"))
+
+
 def load_histogram(wh: Warehouse, bins: int = 60) -> DataFrame:
     return stats.histogram(wh.clean_demand, ["area_code"], LOAD, bins)
 
@@ -315,8 +321,8 @@ def area_daily_report(wh: Warehouse) -> DataFrame:
     )
 
 
-def renewables_price_correlation(wh: Warehouse, sources=("solar", "wind_onshore")) -> DataFrame:
-    """Per area: Pearson correlation of solar plus onshore wind with the price."""
+def with_renewables(wh: Warehouse, sources=("solar", "wind_onshore")) -> DataFrame:
+    """Demand hours with the sum of some sources, null where one is missing."""
     picked = wh.clean_generation.where(F.col("source_name").isin(*sources))
     per_hour = picked.groupBy("area_code", "ts").agg(
         *[F.max(F.when(F.col("source_name") == s, F.col("generation_mw"))).alias(f"_{s}") for s in sources],
@@ -327,9 +333,49 @@ def renewables_price_correlation(wh: Warehouse, sources=("solar", "wind_onshore"
         term = F.when(F.col(f"_n_{s}") > 0, F.col(f"_{s}"))
         total = term if total is None else total + term
     per_hour = per_hour.select("area_code", "ts", total.alias("renewables"))
-    rows = wh.clean_demand.join(per_hour, ["area_code", "ts"], "left")
+    return wh.clean_demand.join(per_hour, ["area_code", "ts"], "left")
+
+
+def price_by_renewables_bins(wh: Warehouse, bins: int = 25) -> DataFrame:
+    """Per area, mean price in equal-width bins of solar plus onshore wind."""
+    out = stats.binned_means(with_renewables(wh), ["area_code"], "renewables", "price_actual", bins, exact=True)
+    return out.withColumnRenamed("mean_load", "mean_price")
+
+
+# Published forecasts and what they forecast, by columns of the energy export.
+PUBLISHED_FORECASTS = {
+    "load": ("total_load_forecast", "total_load_actual"),
+    "solar": ("forecast_solar_day_ahead", "generation_solar"),
+    "wind_onshore": ("forecast_wind_onshore_day_ahead", "generation_wind_onshore"),
+    "price": ("price_day_ahead", "price_actual"),
+}
+
+
+def published_forecast_errors(energy: DataFrame) -> DataFrame:
+    """Per area, UTC month and measure, the errors of the day-ahead forecasts over
+    the hours where forecast and outcome were both delivered."""
+    columns = sorted({c for pair in PUBLISHED_FORECASTS.values() for c in pair})
+    pairs = F.array(
+        *[F.struct(F.lit(m).alias("measure"), F.col(f).alias("forecast"), F.col(a).alias("actual")) for m, (f, a) in PUBLISHED_FORECASTS.items()]
+    )
+    rows = cleaning.parse_energy(energy, columns).select("area_code", month_start("ts").alias("month"), F.inline(pairs))
+    error = F.col("forecast") - F.col("actual")
+    return (
+        rows.where("forecast is not null and actual is not null")
+        .groupBy("area_code", "month", "measure")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.avg(error).alias("bias"),
+            F.avg(F.abs(error)).alias("mae"),
+            (F.lit(100.0) * F.avg(F.when(F.col("actual") != 0, F.abs(error) / F.abs("actual")))).alias("mape_pct"),
+        )
+    )
+
+
+def renewables_price_correlation(wh: Warehouse) -> DataFrame:
+    """Per area: Pearson correlation of solar plus onshore wind with the price."""
     p = stats.pearson("renewables", "price_actual")
-    return rows.groupBy("area_code").agg(p["n_pairs"].alias("n_pairs"), p["correlation"].alias("correlation"))
+    return with_renewables(wh).groupBy("area_code").agg(p["n_pairs"].alias("n_pairs"), p["correlation"].alias("correlation"))
 
 
 def monthly_mix_by_area(wh: Warehouse) -> DataFrame:

@@ -29,8 +29,6 @@ from gridcast.sources.tables import ENERGY_MEASURES, WEATHER_MEASURES
 PRESSURE_RANGE_HPA = (931.0, 1051.0)
 WIND_SPEED_MAX_MS = 50.0
 
-GENERATION_PREFIX = "generation_"
-
 
 def parse_energy(raw: DataFrame, measures: Sequence[str]) -> DataFrame:
     """One row per (area_code, UTC instant) with the named measures, NaN as null.
@@ -62,11 +60,6 @@ def clean_energy_demand(raw: DataFrame, block_hours: int | None = DEFAULT_BLOCK_
     )
 
 
-def generation_columns(raw: DataFrame) -> list[str]:
-    """Columns of the export that can hold a generation source."""
-    return [c for c in raw.columns if c.startswith(GENERATION_PREFIX)]
-
-
 def clean_energy_generation(
     raw: DataFrame, catalog: DataFrame, block_hours: int | None = DEFAULT_BLOCK_HOURS
 ) -> DataFrame:
@@ -81,7 +74,7 @@ def clean_energy_generation(
     # The catalog is a fixed list of sources: reading its headers lets the scan,
     # de-duplication and unpivot carry only the catalogued columns.
     headers = {r["csv_header"] for r in sources.select("csv_header").collect()}
-    cols = [c for c in generation_columns(raw) if c in headers]
+    cols = [c for c in raw.columns if c in headers]
     parsed = parse_energy(raw, cols)
     long = parsed.unpivot(["area_code", "ts"], cols, "csv_header", "generation_mw")
     long = long.join(broadcast_if_small(sources), "csv_header", "inner").drop("csv_header")

@@ -198,22 +198,25 @@ def persistence_baseline(wh: Warehouse, cutoff: datetime) -> DataFrame:
     return regression_metrics(test, TARGET, "load_lag1", ["area_code"])
 
 
+def sequence_rows(wh: Warehouse, drop_first: int = LOOKBACK) -> DataFrame:
+    """The rows that windows are cut from, with the seven signals in ``_step``: per
+    area all but the first ``drop_first``."""
+    calendar = build_features(wh).select("area_code", "ts", "is_weekend", "hour_sin", "hour_cos", "dow_sin", "dow_cos")
+    rows = analysis_table(wh).select("area_code", "ts", TARGET, "temp").join(calendar, ["area_code", "ts"], "inner")
+    rows = rows.withColumn("_step", F.array(*[F.col(c).cast("double") for c in SEQUENCE_SIGNALS]))
+    return with_position(rows, ["area_code"], "ts", wh.block_hours, "_rank").where(F.col("_rank") >= drop_first).drop("_rank")
+
+
 def sequence_windows(wh: Warehouse, lookback: int = 24, drop_first: int = LOOKBACK) -> DataFrame:
     """Per area, the previous ``lookback`` rows of the seven signals paired with
     the current load, after dropping each area's first ``drop_first`` rows.
 
     Windows with a null, or rows with a null target, are dropped.
     """
-    calendar = build_features(wh).select("area_code", "ts", "is_weekend", "hour_sin", "hour_cos", "dow_sin", "dow_cos")
-    rows = analysis_table(wh).select("area_code", "ts", TARGET, "temp").join(calendar, ["area_code", "ts"], "inner")
-    step = F.array(*[F.col(c).cast("double") for c in SEQUENCE_SIGNALS])
-    rows = rows.withColumn("_step", step)
-
     def windows(w):
         return {"window": F.collect_list("_step").over(w.rowsBetween(-lookback, -1))}
 
-    numbered = with_position(rows, ["area_code"], "ts", wh.block_hours, "_rank").where(F.col("_rank") >= drop_first)
-    out = positional_window(numbered.drop("_rank"), windows, lookback, ["area_code"], "ts", wh.block_hours)
+    out = positional_window(sequence_rows(wh, drop_first), windows, lookback, ["area_code"], "ts", wh.block_hours)
     has_null = F.exists("window", lambda s: F.exists(s, lambda v: v.isNull()))
     out = out.where((F.size("window") == lookback) & ~has_null & F.col(TARGET).isNotNull())
     return out.select("area_code", "ts", "window", F.col(TARGET).alias("target"))

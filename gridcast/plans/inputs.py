@@ -53,6 +53,10 @@ class GridTables:
     def documents(self) -> DataFrame:
         return self.table("hourly_documents")
 
+    @cached_property
+    def networks(self) -> DataFrame:
+        return self.table("network_units")
+
     @cached_property
     def changes(self) -> DataFrame:
         return self.table("record_changes")

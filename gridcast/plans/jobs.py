@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.plans import analysis, changes, cleaning, documents, features, forecasting, relational
+from gridcast.plans import analysis, changes, cleaning, documents, features, forecasting, relational, scoring
 from gridcast.plans.inputs import GridTables
 from gridcast.plans.relational import utc
 from gridcast.plans.warehouse import (
@@ -507,6 +507,9 @@ def stream_record_changes_job(spark: SparkSession, root: str) -> DataFrame:
     streams.apply_change_stream(
         ensure_utc(spark), f"{root.rstrip('/')}/record_changes*.parquet", stored, f"{run}/out", f"{run}/_checkpoint"
     )
+    wh, removed = warehouse(spark, root), streams.removed_keys(spark, f"{run}/out")
+    write_table(changes.cascade(wh.generation, removed), f"{run}/generation")
+    write_table(changes.cascade(wh.weather_observations, removed), f"{run}/weather_observations")
     return streams.current_demand(spark, stored, f"{run}/out")
 
 
@@ -514,37 +517,36 @@ def stream_record_changes_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_dense_network_job(spark: SparkSession, root: str) -> DataFrame:
-    """Score the holdout rows with a dense ReLU network.  The network supplied
-    here encodes the least-squares fit of the training rows (on scaled
-    features and target), so its unscaled output must equal the linear
-    forecast; any other network plugs in the same way."""
-    import numpy as np
-
-    from gridcast.operators import models
-    from gridcast.plans import scoring
-
+    """Score the holdout rows with the stored dense network."""
     data = forecast_data(spark, root)
-    g, raw_beta = forecasting.least_squares(data)
-    sc = models.Scaling.from_gram(g)
-    n = g.n
-    y_mean = g.m[0, -1] / n
-    y_sd = float(np.sqrt(max(g.m[-1, -1] / n - y_mean**2, 0.0))) or 1.0
-    # coefficients of the same model on scaled inputs and scaled target
-    beta_scaled = np.r_[raw_beta[0] + raw_beta[1:] @ sc.mean, raw_beta[1:] * sc.sd]
-    beta_scaled = np.r_[(beta_scaled[0] - y_mean) / y_sd, beta_scaled[1:] / y_sd]
-    network = scoring.dense_relu(scoring.linear_as_dense(beta_scaled))
-    scored = scoring.score_dense(data.test, network, sc, y_mean, y_sd)
+    scaling = {r["column_name"]: (r["mean"], r["sd"]) for r in features.scaler_stats(data.train).collect()}
+    network = scoring.dense_relu(scoring.dense_layers(GridTables(spark, root).networks))
+    scored = scoring.score_dense(data.test, network, scaling)
     return scored.select("area_code", "ts", F.col(features.TARGET).alias("actual"), "prediction")
 
 
 def score_sequence_model_job(spark: SparkSession, root: str) -> DataFrame:
-    """Scale, window and score 24-hour sequences of the holdout with a
-    recurrent model, then unscale.  The model supplied here carries the latest
-    load through its state, so its output must equal the previous hour's load."""
-    from gridcast.plans import scoring
-
-    windows = features.sequence_windows(warehouse(spark, root))
-    means, sds = scoring.signal_scaling(windows, HOLDOUT_START)
-    holdout = windows.where(F.col("ts") >= F.lit(HOLDOUT_START))
-    scored = scoring.score_sequences(holdout, scoring.carry_last_load(), means, sds)
-    return scored.select("area_code", "ts", F.col("target").alias("actual"), "prediction")
+    """Score the 24-hour sequences of the holdout with the stored recurrent network."""
+    wh = warehouse(spark, root)
+    means, sds = scoring.signal_scaling(features.sequence_rows(wh), HOLDOUT_START)
+    holdout = features.sequence_windows(wh).where(F.col("ts") >= F.lit(HOLDOUT_START))
+    network = scoring.lstm(scoring.lstm_weights(GridTables(spark, root).networks))
+    return scoring.score_sequences(holdout, network, means, sds).select("area_code", "ts", F.col("target").alias("actual"), "prediction")
+
+
+def hourly_profile_by_month_job(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.hourly_profile_by_month(warehouse(spark, root))
+
+
+def price_by_renewables_bins_job(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.price_by_renewables_bins(warehouse(spark, root))
+
+
+def published_forecast_errors_job(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.published_forecast_errors(GridTables(ensure_utc(spark), root).energy)
+
+
+def forecast_residuals_by_hour_job(spark: SparkSession, root: str) -> DataFrame:
+    return forecasting.residuals_by_hour(
+        forecast_data(spark, root), _tuned_forest(spark, root), _tuned_booster(spark, root)
+    )

@@ -132,7 +132,8 @@ DESCRIBE_MEASURES_SQL = (
     _WITH
     + """
 , long AS (
-    UNPIVOT clean_demand ON total_load_actual, price_actual, price_day_ahead INTO NAME measure VALUE v
+    SELECT * FROM clean_demand
+    UNPIVOT INCLUDE NULLS (v FOR measure IN (total_load_actual, price_actual, price_day_ahead))
 )
 SELECT area_code, measure, count(v) AS n,
        round_even(avg(v), 2) AS mean,

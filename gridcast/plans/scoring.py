@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridcast.operators import models
 from gridcast.plans.features import FEATURES, SEQUENCE_SIGNALS, TARGET
 
 
@@ -40,41 +39,36 @@ def dense_relu(layers: Sequence[tuple[np.ndarray, np.ndarray]]) -> Callable:
     return make
 
 
-def linear_as_dense(beta: np.ndarray, widths: Sequence[int] = (64, 32)) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Weights of a ReLU network with the given hidden widths that computes the
-    linear function ``beta[0] + beta[1:] . x`` exactly: the first layer holds
-    the function and its negation, later layers pass both through, and the
-    output subtracts them."""
-    p = len(beta) - 1
-    w1 = np.zeros((p, widths[0]))
-    b1 = np.zeros(widths[0])
-    w1[:, 0], b1[0] = beta[1:], beta[0]
-    w1[:, 1], b1[1] = -beta[1:], -beta[0]
-    layers = [(w1, b1)]
-    prev = widths[0]
-    for width in widths[1:]:
-        w = np.zeros((prev, width))
-        w[0, 0] = w[1, 1] = 1.0
-        layers.append((w, np.zeros(width)))
-        prev = width
-    out = np.zeros((prev, 1))
-    out[0, 0], out[1, 0] = 1.0, -1.0
-    layers.append((out, np.zeros(1)))
-    return layers
+def _layer(units: DataFrame, network: str) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """Weights (inputs x units) and biases of every layer of a stored network."""
+    rows = units.where(F.col("network") == network).orderBy("position").collect()
+    layers = {r["layer"]: [u for u in rows if u["layer"] == r["layer"]] for r in rows}
+    return {name: (np.array([u["weights"] for u in part]).T, np.array([u["bias"] for u in part])) for name, part in layers.items()}
+
+
+def dense_layers(units: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The layers of the stored dense network, in order."""
+    layers = _layer(units, "dense")
+    return [layers[name] for name in ("hidden_1", "hidden_2", "output")]
+
+
+def lstm_weights(units: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """The gates and the output of the stored recurrent network."""
+    return _layer(units, "recurrent")
 
 
 def score_dense(
     rows: DataFrame,
     make_predict_fn: Callable,
-    scaling: models.Scaling,
-    target_mean: float,
-    target_sd: float,
+    scaling: dict[str, tuple[float, float]],
     features: Sequence[str] = FEATURES,
     batch_size: int = 4096,
 ) -> DataFrame:
     """Scale the features, score each Arrow batch with the supplied network and
-    unscale its output to the target's units (column ``prediction``)."""
-    scaled = models.scaled(features, scaling)
+    unscale its output to the target's units (column ``prediction``).  ``scaling``
+    has the mean and deviation of every feature and of the target."""
+    scaled = {c: (F.col(c) - F.lit(scaling[c][0])) / F.lit(scaling[c][1]) for c in features}
+    target_mean, target_sd = scaling[TARGET]
     udf = predict_batch_udf(
         make_predict_fn, return_type=T.DoubleType(), batch_size=batch_size, input_tensor_shapes=[[len(features)]]
     )
@@ -83,16 +77,21 @@ def score_dense(
     return out.withColumn("prediction", F.col("_y") * F.lit(target_sd) + F.lit(target_mean)).drop("_x", "_y")
 
 
-def carry_last_load() -> Callable:
-    """``make_predict_fn`` of a one-unit recurrent cell whose state takes the
-    current load at every step, so it outputs the latest load it has seen."""
+def lstm(weights: dict[str, tuple[np.ndarray, np.ndarray]]) -> Callable:
+    """``make_predict_fn`` of a network with one layer of LSTM cells and a linear output."""
 
     def make():
         def predict(x: np.ndarray) -> np.ndarray:
-            state = np.zeros(x.shape[0])
+            size = len(weights["cell"][1])
+            state, cell = np.zeros((len(x), size)), np.zeros((len(x), size))
             for t in range(x.shape[1]):
-                state = 0.0 * state + x[:, t, 0]
-            return state
+                seen = np.concatenate([x[:, t], state], axis=1)
+                total = {name: seen @ w + b for name, (w, b) in weights.items() if name != "output"}
+                into, forget, out = (1 / (1 + np.exp(-total[f"{gate}_gate"])) for gate in ("input", "forget", "output"))
+                cell = forget * cell + into * np.tanh(total["cell"])
+                state = out * np.tanh(cell)
+            w, b = weights["output"]
+            return (state @ w + b)[:, 0]
 
         return predict
 
@@ -125,25 +124,11 @@ def score_sequences(
     )
 
 
-def signal_scaling(windows: DataFrame, cutoff) -> tuple[list[float], list[float]]:
-    """Per-signal mean and population deviation (1 when 0) over the steps of the
-    windows whose target time is before ``cutoff``."""
-    steps = windows.where(F.col("ts") < F.lit(cutoff)).select(F.explode("window").alias("s"))
-    aggs = []
-    for i in range(len(SEQUENCE_SIGNALS)):
-        aggs += [F.avg(F.col("s")[i]).alias(f"m{i}"), F.stddev_pop(F.col("s")[i]).alias(f"s{i}")]
-    row = steps.agg(*aggs).collect()[0]
-    means = [row[f"m{i}"] or 0.0 for i in range(len(SEQUENCE_SIGNALS))]
-    sds = [row[f"s{i}"] or 0.0 for i in range(len(SEQUENCE_SIGNALS))]
-    return means, [s if s > 0 else 1.0 for s in sds]
-
-
-__all__ = [
-    "TARGET",
-    "carry_last_load",
-    "dense_relu",
-    "linear_as_dense",
-    "score_dense",
-    "score_sequences",
-    "signal_scaling",
-]
+def signal_scaling(rows: DataFrame, cutoff) -> tuple[list[float], list[float]]:
+    """Mean and population deviation (1 when 0) of each signal over the rows before
+    ``cutoff`` that have them all; ``rows`` holds the signals in ``_step``."""
+    whole = rows.where((F.col("ts") < F.lit(cutoff)) & ~F.exists("_step", lambda v: v.isNull()))
+    signals = range(len(SEQUENCE_SIGNALS))
+    row = whole.agg(*[f(F.col("_step")[i]) for f in (F.avg, F.stddev_pop) for i in signals]).first()
+    means, sds = row[: len(signals)], row[len(signals) :]
+    return [m or 0.0 for m in means], [s or 1.0 for s in sds]
