@@ -20,6 +20,7 @@ from gridcast.functions import round_half_up, utc_text
 from gridcast.operators.series import DEFAULT_BLOCK_HOURS, number_rows
 from gridcast.plans import cleaning
 from gridcast.plans.inputs import GridTables
+from gridcast.session import new_run_dir
 from gridcast.sources.joins import broadcast_if_small
 from gridcast.sources.tables import DOCUMENT_SCHEMA, ENERGY_MEASURES, WEATHER_ENTRY, write_documents, write_table
 
@@ -150,7 +151,7 @@ class Warehouse:
 
     With ``stage=True`` every derived table that several questions share (the
     cleaned series, the dimensions, the regular grid, the feature frame, the
-    analysis table) is computed once and checkpointed to the shared checkpoint
+    analysis table) is computed once and written under the shared checkpoint
     folder; later plans read it back instead of re-deriving it from the raw
     exports, and a lost executor does not force recomputation from the raw
     files.
@@ -165,7 +166,12 @@ class Warehouse:
         """The table ``name``, built by ``build()`` once per warehouse."""
         if name not in self._staged:
             df = build()
-            self._staged[name] = df.checkpoint() if self.stage else df
+            if self.stage:
+                # Sorted by time, so a range of hours reads only some of the row groups.
+                path = new_run_dir(df.sparkSession, f"staged-{name}")
+                (df.sortWithinPartitions("ts") if "ts" in df.columns else df).write.parquet(path)
+                df = df.sparkSession.read.schema(df.schema).parquet(path)
+            self._staged[name] = df
         return self._staged[name]
 
     @property

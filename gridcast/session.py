@@ -12,8 +12,11 @@ def ensure_utc(spark: SparkSession) -> SparkSession:
     """Pin the session time zone to UTC.
 
     Calendar parts, month and day buckets and timestamp rendering all follow the
-    session zone; every job in this library defines them in UTC.
+    session zone; every job in this library defines them in UTC.  Tables are written
+    with timestamps that Parquet keeps bounds for, so scans can skip by time.
     """
+    if spark.conf.get("spark.sql.parquet.outputTimestampType") != "TIMESTAMP_MICROS":
+        spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark

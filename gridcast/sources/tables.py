@@ -95,8 +95,8 @@ def write_table(
 
     Missing columns become null, types are cast to the declared ones, files are
     partitioned by ``partition_by`` and sorted by ``sort_within`` inside each
-    file so time-range scans skip partitions and row groups.  Writing to the path being read
-    is refused: Spark would delete the input before reading it.
+    file so time-range scans skip partitions and row groups.  Spark refuses to write to a
+    path that is being read.
     """
     if schema is not None:
         cols = []
@@ -105,10 +105,6 @@ def write_table(
             c = F.col(f.name) if f.name in present else F.lit(None)
             cols.append(c.cast(f.dataType).alias(f.name))
         df = df.select(*cols)
-    inputs = {p.rstrip("/") for p in df.inputFiles()}
-    target = path.rstrip("/")
-    if any(p == target or p.startswith(target + "/") for p in inputs):
-        raise ValueError(f"refusing to overwrite {path}, which the output is read from")
     writer = df
     if partition_by:
         # Range partitioning on (partition columns, sort columns) splits a large

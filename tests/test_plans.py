@@ -54,3 +54,9 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     assert schemas
     for s in schemas:
         assert "generation_" not in s and "forecast_" not in s
+
+
+def test_a_range_of_hours_is_filtered_in_the_scan(spark, sf0001):
+    plan = executed(jobs.records_in_range_job(spark, sf0001))
+    assert "ExistingRDD" not in plan
+    assert re.search(r"FileScan parquet .*DataFilters: \[[^\]]*\(ts#\d+ >= ", plan)
