@@ -10,6 +10,7 @@ all 100-byte strings are then sorted and compared exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,16 @@ MAX_HOT_HEADS = 1_000_000
 # Heads that a task gathers before it passes them on.
 HELD_HEADS = 4_000_000
 
+# Bytes of strings that a task gathers, likewise.
+HELD_BYTES = 32 << 20
+
 SAMPLED_HEADS = 100_000
+
+BUCKETS_PER_TASK = 2
+
+# Bytes of strings that are sorted at once; all strings around one head are.
+SORTED_BYTES = 1 << 20
+
 _SLICE = 1 << 19
 _SPAN = PASSAGE_BYTES - HEAD_BYTES + 1
 
@@ -106,10 +116,9 @@ def _packed_heads(splitters: np.ndarray, key: np.ndarray, doc: np.ndarray) -> It
     key, doc = key[order], doc[order]
     count = np.diff(np.append(firsts, len(key)))
     again = np.repeat(count > 1, count)
-    bucket = np.searchsorted(splitters, key[firsts], side="right")
-    rows = []
-    for start, end in _runs(bucket):
-        rows.append((int(bucket[start]), False, key[firsts][start:end], doc[firsts][start:end], count[start:end]))
+    sole, sole_doc = key[firsts], doc[firsts]
+    bucket = np.searchsorted(splitters, sole, side="right")
+    rows = [(int(bucket[a]), False, sole[a:b], sole_doc[a:b], count[a:b]) for a, b in _runs(bucket)]
     if again.any():
         rows.append((int(key[again][0] % np.uint64(len(splitters) + 1)), True, key[again], doc[again], count[:0]))
     columns = zip(*((b, k, *(x.astype("<i8", copy=False).tobytes() if x.dtype != np.uint64 else x.tobytes() for x in rest)) for b, k, *rest in rows), strict=True)
@@ -125,22 +134,18 @@ def _runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
 
 def _shared_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``doc_id, key`` of heads that occur more than once, and ``key, n`` without a document for hot ones."""
-    keys, docs, counts = [], [], []
 
     def rows(doc: np.ndarray | None, key: np.ndarray, n: np.ndarray | None) -> pa.RecordBatch:
         none = pa.nulls(len(key), pa.int64())
         return pa.RecordBatch.from_arrays([none if doc is None else pa.array(doc), pa.array(key.view(np.int64)), none if n is None else pa.array(n)], ["doc_id", "key", "n"])
 
-    for batch in batches:
-        for known, k, d, c in zip(*(batch[x].to_pylist() for x in ("known", "keys", "docs", "counts")), strict=True):
-            if known:
-                yield rows(np.frombuffer(d, np.int64), np.frombuffer(k, np.uint64), None)
-            else:
-                keys.append(np.frombuffer(k, np.uint64))
-                docs.append(np.frombuffer(d, np.int64))
-                counts.append(np.frombuffer(c, np.int64))
-    if keys:
-        key, doc, count = map(np.concatenate, (keys, docs, counts))
+    for held in _by_bucket(batches):
+        for row in held:
+            if row["known"]:
+                yield rows(np.frombuffer(row["docs"], np.int64), np.frombuffer(row["keys"], np.uint64), None)
+        key, doc, count = (np.frombuffer(b"".join(r[c] for r in held if not r["known"]), t) for c, t in (("keys", np.uint64), ("docs", np.int64), ("counts", np.int64)))
+        if not len(key):
+            continue
         order, firsts = _grouped(key)
         key, doc, count = key[order], doc[order], count[order]
         total = np.add.reduceat(count, firsts)
@@ -148,10 +153,18 @@ def _shared_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         again = np.repeat(total > 1, entries) & (count == 1)  # tasks with more know already
         yield rows(doc[again], key[again], None)
         hot = total >= HOT_COUNT
-        yield rows(None, key[firsts][hot], total[hot])
+        if hot.any():
+            yield rows(None, key[firsts][hot], total[hot])
+
 
+def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
+    """The rows of one bucket after another, from rows in order of their buckets."""
+    rows = (row for batch in batches for at in range(0, len(batch), 256) for row in batch.slice(at, 256).to_pylist())
+    for _, held in groupby(rows, lambda row: row["bucket"]):
+        yield list(held)
 
-STRINGS = "bucket int, docs binary, starts binary, sizes binary, contexts binary, lead binary, rest binary"
+
+STRINGS = "bucket int, docs binary, starts binary, sizes binary, keys binary, contexts binary, lead binary, rest binary"
 
 
 def _big_endian(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -190,40 +203,49 @@ def _found(doc: np.ndarray, start: np.ndarray, size: np.ndarray) -> pa.RecordBat
     return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(start), pa.array(start + size + PASSAGE_BYTES - 1)], ["doc_id", "start", "end"])
 
 
+def _by_head(rows: list[dict]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Documents, starts, numbers and bytes of the strings of a bucket, a few heads at a time."""
+    if not rows:
+        return
+    doc, start, size, key = (np.frombuffer(b"".join(r[c] for r in rows), np.int64) for c in ("docs", "starts", "sizes", "keys"))
+    data = np.frombuffer(b"".join(r["contexts"] for r in rows), np.uint8)
+    length = size + PASSAGE_BYTES - 1
+    begins = np.cumsum(length) - length
+    order = np.argsort(key, kind="stable")
+    new = np.flatnonzero(np.diff(key[order], prepend=key[order[0]] - 1))
+    share = (np.cumsum(length[order]) - length[order])[new] // SORTED_BYTES
+    cuts = new[np.flatnonzero(np.diff(share, prepend=-1))]
+    for part in np.split(order, cuts[1:]):
+        yield doc[part], start[part], size[part], data[_expanded(begins[part], length[part])[0]]
+
+
 def _sorted_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Byte ranges covered by strings with an equal one before, from all strings of some buckets."""
-    held: dict[str, list] = {c: [] for c in ("docs", "starts", "sizes", "contexts", "lead", "rest")}
-    singles: dict[str, list] = {c: [] for c in ("docs", "starts", "lead", "rest")}
-    for batch in batches:
-        for row in batch.to_pylist():
-            if row["bucket"] < 0:  # settled by the task that read the texts
+    for held in _by_bucket(batches):
+        if held[0]["bucket"] < 0:  # settled by the task that read the texts
+            for row in held:
                 yield _found(*(np.frombuffer(row[c], np.int64) for c in ("docs", "starts", "sizes")))
-                continue
-            into = singles if row["lead"] else held
-            for c, parts in into.items():
-                parts.append(row[c] or b"")
-    if held["docs"]:
-        doc, start, size = (np.frombuffer(b"".join(held[c]), np.int64) for c in ("docs", "starts", "sizes"))
-        data = np.frombuffer(b"".join(held["contexts"]), np.uint8)
-        ends = np.cumsum(size + PASSAGE_BYTES - 1)
-        begins = ends - size - PASSAGE_BYTES + 1
-        # Equal surroundings are settled as a whole; only the first of each kind is searched string by string.
-        later, new = _later_copies(window_hashes(data, begins, ends, BYTE_BASE), size.astype(np.uint64), doc, start)
-        yield _found(doc[later], start[later], size[later])
-        doc, start, size, begins = doc[new], start[new], size[new], begins[new]
-        at, owner = _expanded(begins, size)
-        place = start[owner] + at - begins[owner]
-        later, _ = _later_copies(*_string_keys(data, at), doc[owner], place)
-        yield _found(doc[owner][later], place[later], np.ones(int(later.sum()), np.int64))
-    if singles["docs"]:
-        doc, start = (np.frombuffer(b"".join(singles[c]), np.int64) for c in ("docs", "starts"))
-        lead, rest = (np.frombuffer(b"".join(singles[c]), np.uint64) for c in ("lead", "rest"))
-        later, _ = _later_copies(lead, rest, doc, start)
-        yield _found(doc[later], start[later], np.ones(int(later.sum()), np.int64))
-
-
-def _strings(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, wanted: pa.Array, splitters: np.ndarray, hot: np.ndarray) -> pa.RecordBatch:
-    """What surrounds the wanted heads of some texts, packed by bucket; copies among these texts are settled here."""
+            continue
+        around, singles = [r for r in held if not r["lead"]], [r for r in held if r["lead"]]
+        for doc, start, size, data in _by_head(around):
+            ends = np.cumsum(size + PASSAGE_BYTES - 1)
+            begins = ends - size - PASSAGE_BYTES + 1
+            # Equal surroundings are settled as a whole; only the first of each kind is searched string by string.
+            later, new = _later_copies(window_hashes(data, begins, ends, BYTE_BASE), size.astype(np.uint64), doc, start)
+            yield _found(doc[later], start[later], size[later])
+            doc, start, size, begins = doc[new], start[new], size[new], begins[new]
+            at, owner = _expanded(begins, size)
+            place = start[owner] + at - begins[owner]
+            later, _ = _later_copies(*_string_keys(data, at), doc[owner], place)
+            yield _found(doc[owner][later], place[later], np.ones(int(later.sum()), np.int64))
+        if singles:
+            doc, start, lead, rest = (np.frombuffer(b"".join(r[c] for r in singles), t) for c, t in (("docs", np.int64), ("starts", np.int64), ("lead", np.uint64), ("rest", np.uint64)))
+            later, _ = _later_copies(lead, rest, doc, start)
+            yield _found(doc[later], start[later], np.ones(int(later.sum()), np.int64))
+
+
+def _strings(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, wanted: pa.Array, splitters: np.ndarray, hot: np.ndarray) -> list[tuple]:
+    """What surrounds the wanted heads of some texts, in rows of :data:`STRINGS`; copies among these texts are settled here."""
     text, start, size, key = suffix_heads(data, offsets)
     owner = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy()).astype(np.uint64)
     asked = mix(wanted.flatten().to_numpy().view(np.uint64) ^ mix(owner))
@@ -232,12 +254,12 @@ def _strings(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, wanted: pa
     rows: list[tuple] = []
     empty = np.empty(0, np.int64)
 
-    def add(bucket: int, doc: np.ndarray, place: np.ndarray, size: np.ndarray, context: np.ndarray | None = None, lead: np.ndarray = empty, rest: np.ndarray = empty) -> None:
-        rows.append((bucket, *(x.tobytes() for x in (doc, place, size, empty if context is None else context, lead, rest))))
+    def add(bucket: int, doc: np.ndarray, place: np.ndarray, size: np.ndarray, key: np.ndarray = empty, context: np.ndarray = empty, lead: np.ndarray = empty, rest: np.ndarray = empty) -> None:
+        rows.append((bucket, *(x.tobytes() for x in (doc, place, size, key, context, lead, rest))))
 
     def settle(doc: np.ndarray, place: np.ndarray, size: np.ndarray) -> None:
         if len(doc):
-            add(-1 - int(doc[0] % (4 * len(splitters) + 4)), doc, place, size)
+            add(-1 - int(doc[0] % (len(splitters) + 1)), doc, place, size)
 
     many = np.isin(key, hot)
     at, of = _expanded(start[many], size[many])
@@ -250,7 +272,7 @@ def _strings(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, wanted: pa
     order = np.argsort(bucket, kind="stable")
     for a, b in _runs(bucket[order]):
         part = order[a:b]
-        add(int(bucket[part[0]]), doc[part], place[part], empty, None, lead[part], rest[part])
+        add(int(bucket[part[0]]), doc[part], place[part], empty, empty, empty, lead[part], rest[part])
 
     text, start, size, key = text[~many], start[~many], size[~many], key[~many]
     doc, place = docs[text], start - offsets[text]
@@ -261,9 +283,18 @@ def _strings(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, wanted: pa
     order = order[first[order]]
     for a, b in _runs(bucket[order]):
         part = order[a:b]
-        add(int(bucket[part[0]]), doc[part], place[part], size[part], data[_expanded(start[part], size[part] + PASSAGE_BYTES - 1)[0]])
-    columns = zip(*rows, strict=True) if rows else [[]] * 7
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int32(), *[pa.binary()] * 6], strict=True)], ["bucket", "docs", "starts", "sizes", "contexts", "lead", "rest"])
+        add(int(bucket[part[0]]), doc[part], place[part], size[part], key[part], data[_expanded(start[part], size[part] + PASSAGE_BYTES - 1)[0]])
+    return rows
+
+
+def _joined(rows: list[tuple]) -> pa.RecordBatch:
+    """One row for all rows of a bucket and kind, and one for all that is settled."""
+    held: dict[tuple[int, bool], list[tuple]] = {}
+    settled = min(row[0] for row in rows)
+    for row in rows:
+        held.setdefault((row[0] if row[0] >= 0 else settled, bool(row[6])), []).append(row[1:])
+    columns = zip(*((bucket, *map(b"".join, zip(*parts, strict=True))) for (bucket, _), parts in held.items()), strict=True)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int32(), *[pa.binary()] * 7], strict=True)], ["bucket", "docs", "starts", "sizes", "keys", "contexts", "lead", "rest"])
 
 
 def repeated_ranges(documents: DataFrame) -> DataFrame:
@@ -272,7 +303,7 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
     Earlier means in a document with a smaller id, or further up in the same one.
     """
     texts = _texts(documents)
-    buckets = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = BUCKETS_PER_TASK * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     splitters = _splitters(texts, buckets)
 
     def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -290,17 +321,25 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
         if n:
             yield from _packed_heads(splitters, np.concatenate(keys), np.concatenate(docs))
 
-    shared = stage(texts.mapInArrow(heads, HEADS).repartition("bucket").mapInArrow(_shared_heads, "doc_id long, key long, n long"), "shared-heads")
+    shared = stage(texts.mapInArrow(heads, HEADS).repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_shared_heads, "doc_id long, key long, n long"), "shared-heads")
     hot = np.sort(shared.where("doc_id is null").orderBy(F.desc("n")).limit(MAX_HOT_HEADS).select("key").toArrow()["key"].to_numpy().view(np.uint64))
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, n = [], 0
         for batch in batches:
-            for a, b, data, offsets in text_slices(batch["text"]):
-                yield _strings(data, offsets, batch["doc_id"][a:b].to_numpy(), batch["keys"][a:b], splitters, hot)
+            for a, b, data, offsets in text_slices(batch["text"], 2 * _SLICE):
+                new = _strings(data, offsets, batch["doc_id"][a:b].to_numpy(), batch["keys"][a:b], splitters, hot)
+                rows += new
+                n += sum(map(len, chain.from_iterable(row[1:] for row in new)))
+                if n > HELD_BYTES:
+                    yield _joined(rows)
+                    rows, n = [], 0
+        if rows:
+            yield _joined(rows)
 
     wanted = shared.where("doc_id is not null").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
     around = texts.join(wanted, "doc_id").mapInArrow(strings, STRINGS)
-    return around.repartition("bucket").mapInArrow(_sorted_buckets, "doc_id long, start long, end long")
+    return around.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_sorted_buckets, "doc_id long, start long, end long")
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
@@ -314,7 +353,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b, data, offsets in text_slices(batch["text"]):
+            for a, b, data, offsets in text_slices(batch["text"], 2 * _SLICE):
                 rise = np.zeros(len(data) + 1, np.int64)
                 for column, sign in (("starts", 1), ("ends", -1)):
                     places = batch[column][a:b].fill_null([])
