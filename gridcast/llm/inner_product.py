@@ -147,13 +147,13 @@ def _widened(a: np.ndarray, width: int) -> np.ndarray:
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_rows: int = SHARD_ROWS, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``query_id, rank, vec_id, score``: for each query the ``k`` other vectors with the largest inner product.
 
-    Both tables have ``vec_id`` and ``vector``, an array of numbers without nulls; other columns are
-    ignored.  Ties go to the smaller id, a query never finds its own id, and one with fewer than
+    Both tables have ``vec_id`` and ``vector``, an array of numbers without nulls; rows without an id
+    and other columns are ignored.  Ties go to the smaller id, a query never finds its own id, and one with fewer than
     ``k`` others gets them all.  Shorter vectors count as if ended by zeros.  Scores are exact while
     they and their summands are whole numbers below 2**53.
     """
-    shards = _packed(vectors.select("vec_id", "vector"), "shard", shard_rows)
-    blocks = _packed(queries.select("vec_id", "vector"), "block", block_rows)
+    shards = _packed(vectors.select("vec_id", "vector").where("vec_id is not null"), "shard", shard_rows)
+    blocks = _packed(queries.select("vec_id", "vector").where("vec_id is not null"), "block", block_rows)
     n_shards = shards.count()
     numbered = shards.select("shard").distinct().agg(F.sort_array(F.collect_list("shard")).alias("all")).first()["all"]
     if not n_shards:

@@ -25,7 +25,7 @@ END_ID = 2
 CHECKPOINT_TOKENS = 128
 MAX_CODE_BITS = 16
 
-BLOCKS = "part int, first long, n long, doc_ids binary, n_tokens binary, checkpoints binary, bits binary"
+BLOCKS = "part int, first long, n long, doc_ids array<long>, n_tokens binary, checkpoints binary, bits binary"
 
 
 def code_lengths(counts: np.ndarray, max_bits: int = MAX_CODE_BITS) -> np.ndarray:
@@ -150,7 +150,8 @@ def write_token_archive(documents: DataFrame, encoder: Callable[[], WordwiseEnco
     """Code every text (``doc_id``, ``text``) into blocks in ascending order of ``doc_id``.
 
     Returns the written blocks (:data:`BLOCKS`) and the code table.  Null texts are empty: they have
-    the end id alone.  Rows that share an id stand next to each other; extra columns are ignored.
+    the end id alone.  Rows without an id come first, rows that share one stand next to each other;
+    extra columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     book = Codebook(code_lengths(count_ids(texts, encoder, end_id)))
@@ -159,8 +160,9 @@ def write_token_archive(documents: DataFrame, encoder: Callable[[], WordwiseEnco
         codes, first, part = book.codes(), 0, TaskContext.get().partitionId()
         for docs, ids, bounds in _encoded(batches, encoder, end_id):
             bits, checkpoints = book.encode(ids, codes)
-            held = docs.to_numpy(zero_copy_only=False).astype("<i8"), np.diff(bounds).astype("<i8"), checkpoints.astype("<u8"), bits
-            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([first]), pa.array([len(ids)]), *(pa.array([x.tobytes()]) for x in held)], ["part", "first", "n", "doc_ids", "n_tokens", "checkpoints", "bits"])
+            held = np.diff(bounds).astype("<i8"), checkpoints.astype("<u8"), bits
+            listed = pa.ListArray.from_arrays(pa.array([0, len(docs)], pa.int32()), docs)
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([first]), pa.array([len(ids)]), listed, *(pa.array([x.tobytes()]) for x in held)], ["part", "first", "n", "doc_ids", "n_tokens", "checkpoints", "bits"])
             first += len(ids)
 
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
@@ -178,12 +180,12 @@ def read_token_archive(blocks: DataFrame, book: Codebook) -> DataFrame:
         table = book.table()
         for batch in batches:
             for row in batch.to_pylist():
-                docs, sizes = np.frombuffer(row["doc_ids"], "<i8"), np.frombuffer(row["n_tokens"], "<i8")
+                docs, sizes = pa.array(row["doc_ids"], pa.int64()), np.frombuffer(row["n_tokens"], "<i8")
                 ids = book.decode(np.frombuffer(row["bits"], ">u4"), np.frombuffer(row["checkpoints"], "<u8"), row["n"], table)
                 ends = np.cumsum(sizes)
                 raw = memoryview(ids.astype("<u4").tobytes())
                 sums = [zlib.crc32(raw[4 * a : 4 * b]) for a, b in zip((ends - sizes).tolist(), ends.tolist(), strict=True)]
-                columns = [pa.array(np.full(len(docs), row["part"], np.int32)), pa.array(docs), pa.array(row["first"] + ends - sizes), pa.array(sizes), pa.array(sums, pa.int64())]
+                columns = [pa.array(np.full(len(docs), row["part"], np.int32)), docs, pa.array(row["first"] + ends - sizes), pa.array(sizes), pa.array(sums, pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns, ["part", "doc_id", "start", "n_tokens", "ids_crc32"])
 
     documents = blocks.mapInArrow(load, "part int, doc_id long, start long, n_tokens long, ids_crc32 long")

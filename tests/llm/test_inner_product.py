@@ -21,7 +21,7 @@ def test_equals_brute_force(spark, rng, shard_rows):
     rows = [(int(i), p.tolist()) for i, p in zip(rng.permutation(700) * 3, points)]
     rows += [(5000, [1.0, 2.0]), (5001, [])]
     queries = [r for r in rows if r[0] % 7 == 0]
-    df = spark.createDataFrame([(*r, "clash") for r in rows + rows[:5]], VECTORS)
+    df = spark.createDataFrame([(*r, "clash") for r in rows + rows[:5] + [(None, [1.0])]], VECTORS)
     got = ip.top_inner_products(df, df.where("vec_id % 7 = 0"), 4, shard_rows, 40).collect()
     assert sorted((r.query_id, r.rank, r.vec_id, r.score) for r in got) == brute(rows, queries, 4)
 

@@ -43,12 +43,13 @@ def test_blocks_round_trip(rng, n, symbols):
 
 def test_archive_holds_the_tokenizer_s_ids(spark):
     path = tokenizer_file("byte_bpe_50k.json")
-    df = spark.createDataFrame([(7 * i % 10, t) for i, t in enumerate(TEXTS)], "doc_id long, text string").withColumn("part", F.lit("clash"))
+    ids = [7 * i % 10 or None for i in range(len(TEXTS))]
+    df = spark.createDataFrame(list(zip(ids, TEXTS)), "doc_id long, text string").withColumn("part", F.lit("clash"))
     blocks, book = ta.write_token_archive(df, lambda: remembered(byte_bpe_encoder, path))
     got = [tuple(r) for r in ta.read_token_archive(blocks, book).orderBy("doc_id").collect()]
     tokenizer, start, expected = Tokenizer.from_file(path), 0, []
-    for doc, text in sorted((7 * i % 10, t or "") for i, t in enumerate(TEXTS)):
-        ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
+    for doc, text in sorted(zip(ids, TEXTS), key=lambda r: r[0] or -1):
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         expected.append((doc, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())))
         start += len(ids)
     assert got == expected
