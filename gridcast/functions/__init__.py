@@ -5,7 +5,6 @@ from gridcast.functions.time import (
     calendar_features,
     calendar_parts,
     cyclical,
-    epoch_seconds,
     hour_start,
     instant_with_offset,
     is_weekend,
@@ -21,11 +20,8 @@ from gridcast.functions.values import (
     kelvin_to_celsius,
     mask_outside,
     nan_to_null,
-    nans_to_nulls,
     round_half_even,
     round_half_up,
-    row_sum,
-    safe_ratio,
     strip,
 )
 
@@ -35,7 +31,6 @@ __all__ = [
     "calendar_features",
     "calendar_parts",
     "cyclical",
-    "epoch_seconds",
     "hour_start",
     "instant_with_offset",
     "is_weekend",
@@ -44,11 +39,8 @@ __all__ = [
     "month_label",
     "month_start",
     "nan_to_null",
-    "nans_to_nulls",
     "round_half_even",
     "round_half_up",
-    "row_sum",
-    "safe_ratio",
     "shift_hours",
     "strip",
     "to_utc",

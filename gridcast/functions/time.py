@@ -104,8 +104,3 @@ def hour_start(c) -> Column:
 def shift_hours(c, hours) -> Column:
     """Add (or, with a negative count, subtract) whole hours."""
     return as_col(c) + F.make_dt_interval(F.lit(0), F.lit(hours) if not isinstance(hours, Column) else hours)
-
-
-def epoch_seconds(c) -> Column:
-    """Seconds since the epoch as a double, for arithmetic on instants."""
-    return F.unix_micros(as_col(c)).cast("double") / F.lit(1_000_000.0)

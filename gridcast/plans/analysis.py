@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from gridcast.functions import hour_start, instant_with_offset, month_start, strip, to_utc, weekday
 from gridcast.operators import stats
 from gridcast.operators.series import (
-    DEFAULT_BLOCK_HOURS,
     full_mean,
     interpolate,
     positional_window,

@@ -22,13 +22,10 @@ from gridcast.plans import cleaning
 from gridcast.plans.inputs import GridTables
 from gridcast.session import new_run_dir
 from gridcast.sources.joins import broadcast_if_small
-from gridcast.sources.tables import DOCUMENT_SCHEMA, ENERGY_MEASURES, WEATHER_ENTRY, write_documents, write_table
+from gridcast.sources.tables import ENERGY_MEASURES, WEATHER_ENTRY, write_documents, write_table
 
 # Longest city name the cities table accepts.
 CITY_NAME_MAX = 50
-# Longest source name the sources table accepts.
-SOURCE_NAME_MAX = 60
-
 SOURCES_SCHEMA = T.StructType(
     [
         T.StructField("source_id", T.IntegerType()),
@@ -375,16 +372,3 @@ def load_warehouse(raw: GridTables, root: str, block_hours: int | None = DEFAULT
 
     counts = [(name, spark.read.parquet(f"{root}/{name}").count()) for name in WAREHOUSE_TABLES]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
-
-
-def stored_tables_schema() -> dict[str, T.StructType]:
-    """Declared schemas of the relational tables and the documents."""
-    return {
-        "sources": SOURCES_SCHEMA,
-        "cities": CITIES_SCHEMA,
-        "demand": DEMAND_SCHEMA,
-        "generation": GENERATION_SCHEMA,
-        "weather_observations": WEATHER_SCHEMA,
-        "documents": DOCUMENT_SCHEMA,
-        "quarantine": VIOLATIONS_SCHEMA,
-    }

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -49,15 +48,6 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return shared_dir(spark, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be used by local tools."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path) if not path.startswith("/") else path
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``checkpoint()`` write under the shared checkpoint folder named by
     ``spark.checkpoint.dir`` (see :func:`shared_dir`); returns that folder."""
