@@ -6,6 +6,7 @@ end, so a task costs a few array passes per byte and no Python call per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +17,7 @@ BYTE_BASE = np.uint64(0x9E3779B97F4A7C15)
 WORD_BASE = np.uint64(0xC2B2AE3D27D4EB4F)
 
 # Texts are hashed in slices of about this many bytes; a longer text is a slice of its own.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 # Bytes that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 SEPARATORS = b" \t\n\x0b\x0c\r"
@@ -62,6 +63,14 @@ def window_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base
     return (total[ends] - total[starts]) * down[starts]
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system: Spark's Python workers outlive a task and would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a text column into runs of rows of about ``max_bytes``.
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm.bytehash import text_slices, words
+from gridcast.llm.bytehash import give_back_memory, text_slices, words
 from gridcast.llm.staging import read
 
 # An item is found where at most this share of its words was replaced, left out or put in.
@@ -160,13 +160,14 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for a, _, data, offsets in text_slices(batch["text"], 4 << 20):
+                for a, _, data, offsets in text_slices(batch["text"], 1 << 20):
                     best: dict[tuple[int, int], tuple[int, int]] = {}
                     for text, item, edits, end in _leaks(table, data, offsets):
                         best[text, item] = min((edits, end), best.get((text, item), (edits, end)))
                     rows = [(batch["doc_id"][a + text].as_py(), int(table.ids[item]), *found) for (text, item), found in best.items()]
                     if rows:
                         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int32(), pa.int64()), strict=True)], ["doc_id", "item_id", "edits", "end_word"])
+            give_back_memory()
 
         return texts.mapInArrow(find, schema)
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm.bytehash import mix, shingle_sets, text_slices
+from gridcast.llm.bytehash import give_back_memory, mix, shingle_sets, text_slices
 from gridcast.llm.components import connected_components
 from gridcast.llm.staging import read, stage
 
@@ -98,6 +98,7 @@ def verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
                 both = np.sort(np.concatenate([x, y]))
                 kept.append(bool(overlap_enough((both[1:] == both[:-1]).sum(), len(x), len(y))))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+        give_back_memory()
 
     asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     found = stage(_texts(documents).join(asked, "doc_id").mapInArrow(sets, "doc_id long, shingles binary"), "shingle-sets")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm.bytehash import BYTE_BASE, mix, text_slices, window_hashes
+from gridcast.llm.bytehash import BYTE_BASE, give_back_memory, mix, text_slices, window_hashes
 from gridcast.llm.staging import read, stage
 
 PASSAGE_BYTES = 100
@@ -336,6 +336,7 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
                     rows, n = [], 0
         if rows:
             yield _joined(rows)
+        give_back_memory()
 
     wanted = shared.where("doc_id is not null").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
     around = texts.join(wanted, "doc_id").mapInArrow(strings, STRINGS)

@@ -18,7 +18,7 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 from tokenizers import Regex, Tokenizer, models, normalizers
 
-from gridcast.llm.bytehash import text_slices
+from gridcast.llm.bytehash import give_back_memory, text_slices
 from gridcast.llm.staging import read
 from gridcast.llm.wordwise import WordwiseEncoder, end_to_end, remembered, tokenizer_file
 
@@ -28,6 +28,9 @@ SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
 
+# Words that a worker remembers; it holds two libraries besides.
+REMEMBERED_PARTS = 300_000
+
 
 def rebuild(model) -> Tokenizer:
     """A tokenizer for a parsed model.  It takes normalised text with markers for spaces."""
@@ -78,7 +81,7 @@ class PieceCodec:
         self._threads, self._judge = threads, SentencePieceProcessor(model_proto=data)
         # A text may be cut before a space if no piece goes on over one.
         whole = any(SPACE in p.piece.lstrip(SPACE) for p in model.pieces if p.type != CONTROL)
-        self._wordwise = WordwiseEncoder(self._parts, b"" if whole or not self._prefix else b" ")
+        self._wordwise = WordwiseEncoder(self._parts, b"" if whole or not self._prefix else b" ", REMEMBERED_PARTS)
         shown = [self._shown(p) for p in model.pieces]
         self._bytes = np.frombuffer(b"".join(shown), np.uint8)
         self._sizes = np.array([len(b) for b in shown])
@@ -137,9 +140,9 @@ def encode_pieces(documents: DataFrame, model: str, threads: int = 2) -> DataFra
     """
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = remembered(PieceCodec, model, threads)
+        codec = PieceCodec(model, threads)  # both libraries' tables are large, so they go with the task
         for batch in batches:
-            for a, b, *texts in text_slices(batch["text"], 4 << 20):
+            for a, b, *texts in text_slices(batch["text"], 1 << 20):
                 data, offsets = codec.prepare(*texts)
                 ids, bounds, agrees = codec.encode(data, offsets)
                 back, ends = codec.decode(ids, bounds)
@@ -148,6 +151,8 @@ def encode_pieces(documents: DataFrame, model: str, threads: int = 2) -> DataFra
                     same = np.array([np.array_equal(back[ends[i] : ends[i + 1]], data[offsets[i] : offsets[i + 1]]) for i in range(b - a)])
                 lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([batch["doc_id"][a:b], pa.array(np.diff(bounds)), lists, pa.array(agrees), pa.array(same)], ["doc_id", "n_tokens", "ids", "agrees", "round_trip"])
+        del codec
+        give_back_memory()
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return texts.mapInArrow(encoded, "doc_id long, n_tokens long, ids array<int>, agrees boolean, round_trip boolean")

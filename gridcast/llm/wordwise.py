@@ -23,7 +23,7 @@ from gridcast.llm.bytehash import BYTE_BASE, mix, window_hashes
 REMEMBERED_PARTS = 2_000_000
 
 # Parts encoded in one call of the tokenizer.
-PARTS_PER_CALL = 50_000
+PARTS_PER_CALL = 8_000
 
 # Parts joined to one text for the tokenizer.
 PARTS_PER_TEXT = 16
@@ -40,8 +40,8 @@ class WordwiseEncoder:
     may be cut.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], cuts: bytes = b" \n"):
-        self._encode = encode
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], cuts: bytes = b" \n", remembered_parts: int = REMEMBERED_PARTS):
+        self._encode, self._limit = encode, remembered_parts
         self._is_cut = np.zeros(256, bool)
         self._is_cut[list(cuts)] = True
         self._forget()
@@ -87,7 +87,7 @@ class WordwiseEncoder:
         return np.where(self._keys[at] == keys, at, -1)
 
     def _learn(self, keys: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
-        if len(self._keys) > REMEMBERED_PARTS:
+        if len(self._keys) > self._limit:
             self._forget()
         raw = data.tobytes()
         found = []
