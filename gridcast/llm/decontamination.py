@@ -4,11 +4,13 @@ A random walk embeds a sequence of words so that few edits change few of its sym
 the current word is put out, and its hash decides whether the walk moves on.  After an edit two walks
 soon fall into step again.  Samples of the symbols are looked up in a table of the benchmark's own
 walks, and for every hit the exact edit distance between the item and its place in the text decides.
+Short items have too few walks for that; they are looked up by runs of words that no allowed number of
+edits can all break.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,16 +19,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm.bytehash import give_back_memory, text_slices, words
+from gridcast.llm.bytehash import WORD_BASE, give_back_memory, mix, text_slices, words
 from gridcast.llm.staging import read
 
 # An item is found where at most this share of its words was replaced, left out or put in.
 MAX_EDITS = 0.25
 
-# Steps of a walk, and the steps that each sample looks at.  Walks start at every word, so a few
-# unchanged words anywhere in a passage are enough for one sample to agree.
-STEPS = 16
-SAMPLES = ((0, 2, 4, 6), (0, 1, 3, 6), (0, 2, 5, 8), (0, 3, 6, 9), (0, 4, 7, 11), (0, 5, 9, 13), (0, 3, 8, 12), (0, 6, 11, 15))
+# Walks start at every word, and each of the WALKS moves by other bits of the words' hashes.  Of its
+# STEPS a sample looks at every other one.  For items longer than SHORT_ITEM_WORDS at least 99.9 % of
+# the passages with MAX_EDITS agree in a sample, even if the edits are spread evenly.
+WALKS, STEPS = 5, 7
+SHORT_ITEM_WORDS = 15
 
 # Items looked for in one pass over the corpus; they travel with the tasks.
 ITEMS_PER_PASS = 20_000
@@ -37,28 +40,39 @@ MIN_ITEM_WORDS = 5
 FILTER_BITS = 20
 
 
-def walk(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols of the walks from every word, one row a step, and where each step stands."""
+def run_length(n_words: int) -> int:
+    """The words of the longest run that any allowed edits leave whole in an item of ``n_words``."""
+    allowed = int(MAX_EDITS * n_words)
+    return -(-(n_words - allowed) // (allowed + 1))
+
+
+def walk_keys(hashes: np.ndarray, number: int) -> tuple[np.ndarray, np.ndarray]:
+    """One key for the walk from every word, and the last word that it reads."""
     padded = np.concatenate([hashes, np.zeros(STEPS, np.uint64)])
-    symbols, places = np.empty((STEPS, len(hashes)), np.uint64), np.empty((STEPS, len(hashes)), np.int64)
-    at = np.arange(len(hashes))
+    at, key = np.arange(len(hashes)), np.full(len(hashes), number, np.uint64)
     for step in range(STEPS):
-        places[step], symbols[step] = at, padded[at]
-        at = at + ((symbols[step] >> np.uint64(step)) & np.uint64(1)).view(np.int64)
-    return symbols, places
+        symbol, last = padded[at], at
+        if step % 2 == 0:
+            key = (key ^ symbol) * WORD_BASE
+        at = at + ((symbol >> np.uint64(number * STEPS + step)) & np.uint64(1)).view(np.int64)
+    return mix(key), last
 
 
-def sample_keys(symbols: np.ndarray, number: int) -> np.ndarray:
-    """One key for each walk from the symbols that a sample looks at."""
-    key = np.full(symbols.shape[1], number, np.uint64)
-    for step in SAMPLES[number]:
-        key = (key ^ symbols[step]) * np.uint64(0x9E3779B97F4A7C15)
-    return key ^ (key >> np.uint64(29))
+def run_keys(hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """One key for the run of ``length`` words from every word, and its last word."""
+    padded = np.concatenate([hashes, np.zeros(length, np.uint64)])
+    key = np.full(len(hashes), WALKS + length, np.uint64)
+    for step in range(length):
+        key = (key ^ padded[step : step + len(hashes)]) * WORD_BASE
+    return mix(key), np.arange(len(hashes)) + length - 1
 
 
 @dataclass
 class ItemTable:
-    """The words of the items and their sample keys, each with the item and the word it started from."""
+    """The words of the items and their keys, each with the item and the word it started from.
+
+    ``kinds`` are the keys that a text needs: the function and its second argument.
+    """
 
     ids: np.ndarray
     items: list[np.ndarray]
@@ -66,32 +80,35 @@ class ItemTable:
     item: np.ndarray
     offset: np.ndarray
     maybe: np.ndarray
+    kinds: list[tuple[Callable, int]]
 
     @classmethod
     def build(cls, ids: list[int], texts: list[str]) -> ItemTable:
         hashed = [words(np.frombuffer(t.encode(), np.uint8), np.array([0, len(t.encode())]))[0] for t in texts]
-        keys, item, offset = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        keys, item, offset, used = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)], set()
         for i, h in enumerate(hashed):
             if len(h) < MIN_ITEM_WORDS:
                 continue
-            symbols, places = walk(h)
-            for number, steps in enumerate(SAMPLES):
-                inside = np.flatnonzero(places[steps[-1]] < len(h))
-                keys.append(sample_keys(symbols[:, inside], number))
+            kinds = [(run_keys, run_length(len(h)))] if len(h) <= SHORT_ITEM_WORDS else [(walk_keys, n) for n in range(WALKS)]
+            used.update(kinds)
+            for make, number in kinds:
+                found, last = make(h, number)
+                # A walk that stays on one word would meet every place of that word.
+                inside = np.flatnonzero((last < len(h)) & (last > np.arange(len(h))))
+                keys.append(found[inside])
                 item.append(np.full(len(inside), i))
                 offset.append(inside)
         keys, item, offset = map(np.concatenate, (keys, item, offset))
         order = np.argsort(keys, kind="stable")
         maybe = np.zeros(1 << FILTER_BITS, bool)
         maybe[keys >> np.uint64(64 - FILTER_BITS)] = True
-        return cls(np.array(ids, np.int64), hashed, keys[order], item[order], offset[order], maybe)
+        return cls(np.array(ids, np.int64), hashed, keys[order], item[order], offset[order], maybe, list(used))
 
     def candidates(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Items and the words of a text where they may begin, each pair once."""
-        symbols, _ = walk(hashes)
-        found = []
-        for number in range(len(SAMPLES)):
-            keys = sample_keys(symbols, number)
+        found = [np.empty((0, 2), np.int64)]
+        for make, number in self.kinds:
+            keys, _ = make(hashes, number)
             at = np.flatnonzero(self.maybe[keys >> np.uint64(64 - FILTER_BITS)])
             low, high = (np.searchsorted(self.keys, keys[at], side) for side in ("left", "right"))
             n = high - low

@@ -26,7 +26,7 @@ def test_edit_distance_to_a_part_of_a_text():
     assert edits.tolist() == [0, 1, 1, 5] and end[:3].tolist() == [6, 5, 6]
 
 
-@pytest.mark.parametrize(("share", "recall"), [(0.0, 1.0), (0.1, 0.99), (0.2, 0.9)])
+@pytest.mark.parametrize(("share", "recall"), [(0.0, 1.0), (0.1, 0.99), (0.2, 0.9), (0.25, 0.99)])
 def test_recall_of_edited_passages(spark, rng, share, recall):
     # Made-up text in which a few words are as common as in real text.
     vocabulary = np.array([f"w{i}" for i in range(3000)])
@@ -49,6 +49,34 @@ def test_recall_of_edited_passages(spark, rng, share, recall):
     assert all(r.edits <= dc.MAX_EDITS * len(items[i]) for (_, i), r in found.items())
 
 
+def test_short_items_are_always_found(spark, rng):
+    # Made-up text.
+    vocabulary = np.array([f"w{i}" for i in range(3000)])
+    items = [rng.choice(vocabulary, n).tolist() for n in range(5, 16) for _ in range(60)]
+    rows = []
+    for i, item in enumerate(items):
+        for k, edits in enumerate((0, int(dc.MAX_EDITS * len(item)))):
+            text = rng.choice(vocabulary, 40).tolist()
+            text[20:20] = edited(rng, item, edits, vocabulary)
+            rows.append((2 * i + k, " ".join(text)))
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in dc.benchmark_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()}
+    assert found == {(doc, doc // 2) for doc in range(len(rows))}
+
+
+@pytest.mark.parametrize("n_words", [16, 19, 24, 40])
+def test_walks_meet_after_evenly_spread_edits(rng, n_words):
+    missed = 0
+    for _ in range(2000):
+        item = rng.integers(1, 1 << 63, n_words).astype(np.uint64)
+        allowed = int(dc.MAX_EDITS * n_words)
+        text = item.copy()
+        text[np.linspace(0, n_words - 1, allowed + 2).round().astype(int)[1:-1]] = rng.integers(1, 1 << 63, allowed)
+        keys = [(dc.walk_keys(item, n), dc.walk_keys(text, n)[0]) for n in range(dc.WALKS)]
+        missed += not any(np.isin(a[(last < n_words) & (last > np.arange(n_words))], b).any() for (a, last), b in keys)
+    assert missed <= 2
+
+
 def test_odd_rows(spark, monkeypatch):
     item = "one two three four five six seven eight"
     benchmark = spark.createDataFrame([(1, item), (2, None), (None, item), (3, ""), (4, "too short"), (5, "nine ten eleven twelve thirteen")], "item_id long, text string")
