@@ -57,6 +57,25 @@ def canonical_url(url: Column) -> Column:
     return F.when(url.contains("://"), F.concat(place, F.when(kept != "", F.concat(F.lit("?"), kept)).otherwise("")))
 
 
+def absolute_url(target: Column, base: Column) -> Column:
+    """``target`` as a browser reads it on the page ``base``; null if it is empty or ``base`` has no ``://``."""
+    own, rest = F.regexp_extract(target, r"(?s)^([^?#]*)", 1), F.regexp_extract(target, r"(?s)^[^?#]*(.*)$", 1)
+    folder = F.concat(F.lit("/"), F.regexp_replace(path_of(base), r"^/|[^/]*$", ""))
+    path = F.when(own.startswith("/"), own).when(own == "", path_of(base)).otherwise(F.concat(folder, own))
+
+    def step(done: Column, part: Column) -> Column:
+        up = F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1)))
+        return F.when(part == "..", up).when(part == ".", done).otherwise(F.concat(done, F.array(part)))
+
+    plain = F.array_join(F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), step), "/")
+    completed = (
+        F.when(target.startswith("//"), F.concat(F.regexp_extract(base, r"(?s)^(.*?:)//", 1), target))
+        .when(target.startswith("#"), base)
+        .otherwise(F.concat(F.regexp_extract(base, r"(?s)^(.*?://[^/?#]*)", 1), plain, rest))
+    )
+    return F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target).when((target != "") & base.contains("://"), completed)
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """``a``, ``b``: each page's address with its canonical spelling, declared canonical link and instant redirect."""
     html, url = F.col("html"), F.col("url")
@@ -64,7 +83,7 @@ def page_links(pages: DataFrame) -> DataFrame:
     refresh = F.regexp_extract(html, r"(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>", 0)
     declared = F.when(html.contains("canonical"), F.regexp_extract(tag, r"(?is)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1))
     moved = F.when(html.contains("efresh") | html.contains("EFRESH"), F.regexp_extract(refresh, r"(?is)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1))
-    targets = F.array(canonical_url(url), canonical_url(declared), canonical_url(moved))
+    targets = F.array(canonical_url(url), *(canonical_url(absolute_url(t, url)) for t in (declared, moved)))
     return pages.select(url.alias("a"), F.explode(targets).alias("b")).where("a is not null and b is not null")
 
 

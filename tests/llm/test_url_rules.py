@@ -38,6 +38,21 @@ def test_longest_rule_wins_and_aliases_share_the_rest(spark):
     assert url_rules.judge(pages.limit(0), url_rules.page_links(pages.limit(0)), rules).count() == 0
 
 
+def test_relative_targets_belong_to_the_page(spark):
+    base = "https://a.net/x/y.html?q=1"
+    expected = {
+        "/p": "http://a.net/p", "//b.net/p": "http://b.net/p", "p": "http://a.net/x/p", "../p?z=2": "http://a.net/p?z=2", "./": "http://a.net/x",
+        "?z=2": "http://a.net/x/y?z=2", "#top": "http://a.net/x/y?q=1", "/in?to=http://b.net/": "http://a.net/in?to=http://b.net/",
+        "http://b.net/p": "http://b.net/p", "mailto:someone": None,
+    }
+    for form in ('<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">'):
+        rows = [(i, base, form.format(t)) for i, t in enumerate(expected)]
+        links = {(r.a, r.b) for r in url_rules.page_links(spark.createDataFrame(rows, PAGES)).collect()}
+        assert links == {(base, b) for b in expected.values() if b}
+    pages = spark.createDataFrame([(1, "http://a.net", '<link rel="canonical" href="p">'), (2, "text", '<link rel="canonical" href="/p">')], PAGES)
+    assert {r.b for r in url_rules.page_links(pages).collect()} == {"http://a.net/", "http://a.net/p"}
+
+
 def test_components_equal_a_sequential_search(spark, monkeypatch):
     draw = random.Random(5)
     edges = [(draw.randrange(300), draw.randrange(300)) for _ in range(170)] + [(i, i + 1) for i in range(400, 460)]
