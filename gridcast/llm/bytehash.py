@@ -7,7 +7,7 @@ end, so a task costs a few array passes per byte and no Python call per word.
 from __future__ import annotations
 
 import ctypes
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,9 @@ WORD_BASE = np.uint64(0xC2B2AE3D27D4EB4F)
 # Texts are hashed in slices of about this many bytes; a longer text is a slice of its own.
 SLICE_BYTES = 1 << 20
 
+# Values that are hashed at once; what begins among them is hashed to its end.
+PIECE = 1 << 18
+
 # Bytes that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 SEPARATORS = b" \t\n\x0b\x0c\r"
 
@@ -45,7 +48,7 @@ def powers(base: np.uint64, n: int) -> tuple[np.ndarray, np.ndarray]:
     """``base**0 .. base**(n-1)`` and their inverses, modulo 2**64."""
     held = _POWERS.get(int(base))
     if held is None or len(held[0]) < n:
-        size = max(1 << 16, 1 << (n - 1).bit_length())
+        size = max(PIECE, 1 << (n - 1).bit_length())
         inverse = np.uint64(pow(int(base), -1, 1 << 64))
         held = tuple(
             np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(size - 1, b, np.uint64)]))
@@ -56,11 +59,21 @@ def powers(base: np.uint64, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def window_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: np.uint64) -> np.ndarray:
-    """A hash of ``values[start:end]`` for each pair; equal runs hash alike wherever they stand."""
-    up, down = powers(base, len(values) + 1)
-    total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * up[:-1], out=total[1:])
-    return (total[ends] - total[starts]) * down[starts]
+    """A hash of ``values[start:end]`` for each pair; equal runs hash alike wherever they stand.
+
+    ``starts`` must ascend, so that long inputs are hashed piece by piece.
+    """
+    found = np.empty(len(starts), np.uint64)
+    cuts = np.searchsorted(starts, np.arange(0, len(values) + PIECE, PIECE)) if len(values) > PIECE else [0, len(starts)]
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        if a == b:
+            continue
+        first, last = int(starts[a]), int(ends[a:b].max())
+        up, down = powers(base, last - first + 1)
+        total = np.zeros(last - first + 1, np.uint64)
+        np.cumsum((values[first:last].astype(np.uint64) + np.uint64(1)) * up[:-1], out=total[1:])
+        found[a:b] = (total[ends[a:b] - first] - total[starts[a:b] - first]) * down[starts[a:b] - first]
+    return found
 
 
 def give_back_memory() -> None:
@@ -71,6 +84,16 @@ def give_back_memory() -> None:
         trim(0)
 
 
+def tidy(task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``task`` for ``mapInArrow``, giving its memory back when it ends."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        give_back_memory()
+
+    return run
+
+
 def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a text column into runs of rows of about ``max_bytes``.
 

@@ -1,9 +1,10 @@
-"""Documents whose word shingles overlap: an exact Jaccard join and the groups it links.
+"""Documents whose word shingles overlap: a Jaccard join and the groups it links.
 
 The shingles of a document are hashed into groups, and the counts of the groups are a point.  Two
 documents share at most the sum of their smaller counts, so an R-tree of points finds those that may
 overlap enough; the shingles themselves decide.  Documents are compared where they meet in one of
-many buckets, keyed by pairs of smallest hashes.
+many buckets, keyed by pairs of smallest hashes; two at the threshold miss each other with a chance of
+two in a thousand million.  No pair is linked that doesn't overlap enough.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm.bytehash import give_back_memory, mix, shingle_sets, text_slices
+from gridcast.llm.bytehash import mix, shingle_sets, text_slices, tidy
 from gridcast.llm.components import connected_components
 from gridcast.llm.staging import read, stage
 
@@ -67,7 +68,7 @@ def signatures(documents: DataFrame) -> DataFrame:
                 points = pa.array([row.tobytes() for row in counts], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch["doc_id"][a:b], pa.array(size), pa.array(sums.view(np.int64)), lists, points], ["doc_id", "n_shingles", "fingerprint", "bands", "counts"])
 
-    return _texts(documents).mapInArrow(sign, "doc_id long, n_shingles long, fingerprint long, bands array<long>, counts binary")
+    return _texts(documents).mapInArrow(tidy(sign), "doc_id long, n_shingles long, fingerprint long, bands array<long>, counts binary")
 
 
 def _texts(documents: DataFrame) -> DataFrame:
@@ -98,12 +99,11 @@ def verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
                 both = np.sort(np.concatenate([x, y]))
                 kept.append(bool(overlap_enough((both[1:] == both[:-1]).sum(), len(x), len(y))))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
-        give_back_memory()
 
     asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    found = stage(_texts(documents).join(asked, "doc_id").mapInArrow(sets, "doc_id long, shingles binary"), "shingle-sets")
+    found = stage(_texts(documents).join(asked, "doc_id").mapInArrow(tidy(sets), "doc_id long, shingles binary"), "shingle-sets")
     left = pairs.join(found.withColumnsRenamed({"doc_id": "a", "shingles": "left"}), "a")
-    return left.join(found.withColumnsRenamed({"doc_id": "b", "shingles": "right"}), "b").select("a", "b", "left", "right").mapInArrow(compare, "a long, b long").distinct()
+    return left.join(found.withColumnsRenamed({"doc_id": "b", "shingles": "right"}), "b").select("a", "b", "left", "right").mapInArrow(tidy(compare), "a long, b long").distinct()
 
 
 class CountTree:
@@ -193,7 +193,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     dealt = dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     points = dealt.join(classes.select("doc_id", "counts").dropDuplicates(["doc_id"]), "doc_id")
     grouped = points.select("band", "low", "high", "block", "doc_id", "component", "counts").repartition("band", "low", "high").sortWithinPartitions("band", "low", "high")
-    across = stage(grouped.mapInArrow(_bucket_pairs, "a long, b long").distinct().join(nearest, ["a", "b"], "left_anti"), "candidates")
+    across = stage(grouped.mapInArrow(tidy(_bucket_pairs), "a long, b long").distinct().join(nearest, ["a", "b"], "left_anti"), "candidates")
     groups = connected_components(links.union(verified(across, documents)))
 
     of_class = classes.select("fingerprint", "n_shingles", F.col("doc_id").alias("node")).join(groups, "node", "left")

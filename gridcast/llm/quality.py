@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm.bytehash import text_slices, words
+from gridcast.llm.bytehash import text_slices, tidy, words
 from gridcast.llm.staging import read, stage
 
 # Labelled rows used for fitting, at most; more are thinned evenly by a hash of the document id.
@@ -136,7 +136,7 @@ def fit(documents: DataFrame, labels: DataFrame, label: str = "quality", max_row
         known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(n)) < max_rows)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     fitted = stage(
-        texts.join(F.broadcast(known), "doc_id").mapInArrow(_labelled_statistics, "doc_id long, label double, x array<double>"),
+        texts.join(F.broadcast(known), "doc_id").mapInArrow(tidy(_labelled_statistics), "doc_id long, label double, x array<double>"),
         "quality-statistics",
     )
     rng = np.random.default_rng(seed)
@@ -152,7 +152,7 @@ def fit(documents: DataFrame, labels: DataFrame, label: str = "quality", max_row
 
     # Every fifth of the fitting rows is left to the calibration.
     to_calibrate = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(5)) == 0
-    parts = fitted.where(~to_calibrate).coalesce(64).mapInArrow(equations, "sums binary").collect()
+    parts = fitted.where(~to_calibrate).coalesce(64).mapInArrow(tidy(equations), "sums binary").collect()
     sums = sum((np.frombuffer(r.sums).reshape(N_FOURIER + 1, N_FOURIER + 2) for r in parts), np.zeros((N_FOURIER + 1, N_FOURIER + 2)))
     n_rows = max(sums[-1, -2], 1.0)
     penalty = np.eye(N_FOURIER + 1) * RIDGE * n_rows / N_FOURIER
@@ -164,7 +164,7 @@ def fit(documents: DataFrame, labels: DataFrame, label: str = "quality", max_row
         for batch in batches:
             yield pa.RecordBatch.from_arrays([pa.array(model.raw(_matrix(batch["x"]))), batch["label"]], ["raw", "label"])
 
-    pairs = fitted.where(to_calibrate).mapInArrow(raw_scores, "raw double, label double").toArrow()
+    pairs = fitted.where(to_calibrate).mapInArrow(tidy(raw_scores), "raw double, label double").toArrow()
     if not len(pairs):
         return model
     return QualityModel(directions, phases, weights, *isotonic(pairs["raw"].to_numpy(), pairs["label"].to_numpy()))
@@ -187,7 +187,7 @@ def score(documents: DataFrame, model: QualityModel) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch["doc_id"][a:b], found], ["doc_id", "score"])
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(scored, "doc_id long, score double")
+    return texts.mapInArrow(tidy(scored), "doc_id long, score double")
 
 
 def keep_good(documents: DataFrame, model: QualityModel, least: float = KEEP_SCORE) -> DataFrame:
@@ -198,7 +198,7 @@ def keep_good(documents: DataFrame, model: QualityModel, least: float = KEEP_SCO
             for a, b, data, offsets in text_slices(batch["text"]):
                 yield batch.slice(a, b - a).filter(pa.array(model.score(document_statistics(data, offsets)) >= least))
 
-    return documents.mapInArrow(good, documents.schema)
+    return documents.mapInArrow(tidy(good), documents.schema)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

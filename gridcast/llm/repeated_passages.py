@@ -4,12 +4,14 @@ This is a sparse suffix array.  Suffixes begin only where the text itself says s
 stretches of 32 bytes in a passage of 100, the one with the smallest hash.  Copies of a passage thus
 always share a suffix head.  Heads are range-partitioned by their leading bytes with sampled
 splitters, and sorting a bucket brings equal ones together.  Around heads that occur more than once,
-all 100-byte strings are then sorted and compared exactly.
+all 100-byte strings are then sorted by their leading eight bytes and a 64-bit fingerprint of the rest,
+which together tell them apart.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import chain, groupby
 
 import numpy as np
@@ -17,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm.bytehash import BYTE_BASE, give_back_memory, mix, text_slices, window_hashes
+from gridcast.llm.bytehash import BYTE_BASE, mix, text_slices, tidy, window_hashes
 from gridcast.llm.staging import read, stage
 
 PASSAGE_BYTES = 100
@@ -36,13 +38,32 @@ HELD_BYTES = 32 << 20
 
 SAMPLED_HEADS = 100_000
 
-BUCKETS_PER_TASK = 2
+# Bytes of text for each bucket, which one task holds at once, and for each task; few texts still use every shuffle partition.
+BUCKET_BYTES = 8 << 20
+TASK_BYTES = 64 << 20
+MAX_SPLITTERS = 10_000
 
 # Bytes of strings that are sorted at once; all strings around one head are.
 SORTED_BYTES = 1 << 20
 
 _SLICE = 1 << 19
 _SPAN = PASSAGE_BYTES - HEAD_BYTES + 1
+_PIECE = 1 << 20
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """Ranges of head keys, each dealt out by hash to so many ``parts``."""
+
+    splitters: np.ndarray
+    parts: int
+
+    def __len__(self) -> int:
+        return (len(self.splitters) + 1) * self.parts
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        part = (keys % np.uint64(self.parts)).astype(np.int64)
+        return np.searchsorted(self.splitters, keys, side="right") * self.parts + part
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -60,22 +81,31 @@ def suffix_heads(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     Every string that lies within a text is in one run.  A key orders heads by their first three
     bytes and tells them apart by a hash; equal strings have equal keys.
     """
-    if len(data) < PASSAGE_BYTES:
-        return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),)
+    n = len(data) - PASSAGE_BYTES + 1
+    parts = [_piece_heads(data[a : a + _PIECE + PASSAGE_BYTES - 1], offsets, a) for a in range(0, n, _PIECE)]
+    none = (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),)
+    return parts[0] if len(parts) == 1 else tuple(np.concatenate(c) for c in zip(none, *parts, strict=True))
+
+
+def _piece_heads(data: np.ndarray, offsets: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """:func:`suffix_heads` for the strings of a piece that begins at ``first``."""
     at = np.arange(len(data) - HEAD_BYTES + 1)
     hashes = mix(window_hashes(data, at, at + HEAD_BYTES, BYTE_BASE))
-    # The low bits say where the smallest hash stands.
-    least = sliding_min((hashes & ~np.uint64(127)) | (at & 127).astype(np.uint64), _SPAN)
-    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    # The low half says where the smallest hash stands.  Of equal ones it is the leftmost, so equal strings
+    # that overlap, as in a text that repeats a short phrase, still have heads of their own.
+    low = np.uint64((1 << 32) - 1)
+    least = sliding_min((hashes & ~low) | at.astype(np.uint64), _SPAN)
     new = np.ones(len(least), bool)
-    new[1:] = (least[1:] != least[:-1]) | (text[1 : len(least)] != text[: len(least) - 1])
+    new[1:] = least[1:] != least[:-1]
+    new[offsets[(offsets >= first) & (offsets < first + len(least))] - first] = True
     starts = np.flatnonzero(new)
-    ends = np.append(starts[1:], len(least))
-    text = text[starts]
+    ends = np.append(starts[1:], len(least)) + first
+    head = (least[starts] & low).astype(np.int64)
+    starts += first
+    text = np.searchsorted(offsets, starts, side="right") - 1
     ends = np.minimum(ends, offsets[text + 1] - PASSAGE_BYTES + 1)
     inside = ends > starts
-    starts, ends, text = starts[inside], ends[inside], text[inside]
-    head = starts + ((least[starts].view(np.int64) - starts) & 127)
+    starts, ends, text, head = starts[inside], ends[inside], text[inside], head[inside]
     lead = (data[head].astype(np.uint64) << np.uint64(56)) | (data[head + 1].astype(np.uint64) << np.uint64(48)) | (data[head + 2].astype(np.uint64) << np.uint64(40))
     return text, starts, ends - starts, lead | (hashes[head] >> np.uint64(24))
 
@@ -94,33 +124,36 @@ def _texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
 
 
-def _splitters(texts: DataFrame, buckets: int) -> np.ndarray:
-    """Keys that cut the heads of a sample of documents into equal parts."""
+def _buckets(texts: DataFrame, n: int) -> Buckets:
+    """About ``n`` buckets, from keys that cut the heads of a sample of documents into equal ranges."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, data, offsets in text_slices(batch["text"], _SLICE):
                 yield pa.RecordBatch.from_arrays([pa.array(suffix_heads(data, offsets)[3].view(np.int64))], ["key"])
 
-    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(256)) == 0).mapInArrow(keys, "key long")
+    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(256)) == 0).mapInArrow(tidy(keys), "key long")
     found = np.sort(sample.orderBy(F.xxhash64("key")).limit(SAMPLED_HEADS).toArrow()["key"].to_numpy().view(np.uint64))
-    return found[np.linspace(0, len(found) - 1, buckets + 1).astype(int)[1:-1]] if len(found) else found
+    ranges = min(n, MAX_SPLITTERS)
+    return Buckets(found[np.linspace(0, len(found) - 1, ranges + 1).astype(int)[1:-1]] if len(found) else found, -(-n // ranges))
 
 
 HEADS = "bucket int, known boolean, keys binary, docs binary, counts binary"
 
 
-def _packed_heads(splitters: np.ndarray, key: np.ndarray, doc: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _packed_heads(buckets: Buckets, key: np.ndarray, doc: np.ndarray) -> Iterator[pa.RecordBatch]:
     """One entry a key with its count, and for keys that a task has more than once a note to all their documents."""
     order, firsts = _grouped(doc, key)
     key, doc = key[order], doc[order]
     count = np.diff(np.append(firsts, len(key)))
     again = np.repeat(count > 1, count)
     sole, sole_doc = key[firsts], doc[firsts]
-    bucket = np.searchsorted(splitters, sole, side="right")
+    bucket = buckets.of(sole)
+    order = np.argsort(bucket, kind="stable")
+    bucket, sole, sole_doc, count = bucket[order], sole[order], sole_doc[order], count[order]
     rows = [(int(bucket[a]), False, sole[a:b], sole_doc[a:b], count[a:b]) for a, b in _runs(bucket)]
     if again.any():
-        rows.append((int(key[again][0] % np.uint64(len(splitters) + 1)), True, key[again], doc[again], count[:0]))
+        rows.append((int(key[again][0] % np.uint64(len(buckets))), True, key[again], doc[again], count[:0]))
     columns = zip(*((b, k, *(x.astype("<i8", copy=False).tobytes() if x.dtype != np.uint64 else x.tobytes() for x in rest)) for b, k, *rest in rows), strict=True)
     if rows:
         types = pa.int32(), pa.bool_(), pa.binary(), pa.binary(), pa.binary()
@@ -244,7 +277,7 @@ def _sorted_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield _found(doc[later], start[later], np.ones(int(later.sum()), np.int64))
 
 
-def _strings(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, wanted: pa.Array, splitters: np.ndarray, hot: np.ndarray) -> list[tuple]:
+def _strings(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, wanted: pa.Array, buckets: Buckets, hot: np.ndarray) -> list[tuple]:
     """What surrounds the wanted heads of some texts, in rows of :data:`STRINGS`; copies among these texts are settled here."""
     text, start, size, key = suffix_heads(data, offsets)
     owner = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy()).astype(np.uint64)
@@ -259,7 +292,7 @@ def _strings(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, wanted: pa
 
     def settle(doc: np.ndarray, place: np.ndarray, size: np.ndarray) -> None:
         if len(doc):
-            add(-1 - int(doc[0] % (len(splitters) + 1)), doc, place, size)
+            add(-1 - int(doc[0] % len(buckets)), doc, place, size)
 
     many = np.isin(key, hot)
     at, of = _expanded(start[many], size[many])
@@ -268,7 +301,7 @@ def _strings(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, wanted: pa
     later, first = _later_copies(lead, rest, doc, place)
     settle(doc[later], place[later], np.ones(int(later.sum()), np.int64))
     doc, place, lead, rest = doc[first], place[first], lead[first], rest[first]
-    bucket = (rest % np.uint64(len(splitters) + 1)).astype(np.int64)
+    bucket = (rest % np.uint64(len(buckets))).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     for a, b in _runs(bucket[order]):
         part = order[a:b]
@@ -278,7 +311,7 @@ def _strings(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, wanted: pa
     doc, place = docs[text], start - offsets[text]
     later, first = _later_copies(window_hashes(data, start, start + size + PASSAGE_BYTES - 1, BYTE_BASE), size.astype(np.uint64), doc, place)
     settle(doc[later], place[later], size[later])
-    bucket = np.searchsorted(splitters, key, side="right")
+    bucket = buckets.of(key)
     order = np.lexsort((start, bucket))
     order = order[first[order]]
     for a, b in _runs(bucket[order]):
@@ -303,8 +336,12 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
     Earlier means in a document with a smaller id, or further up in the same one.
     """
     texts = _texts(documents)
-    buckets = BUCKETS_PER_TASK * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    splitters = _splitters(texts, buckets)
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tasks = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // TASK_BYTES)
+    buckets = _buckets(texts, max(2 * tasks, size // BUCKET_BYTES))
+
+    def dealt(packed: DataFrame) -> DataFrame:
+        return packed.repartitionById(tasks, F.pmod("bucket", F.lit(tasks))).sortWithinPartitions("bucket")
 
     def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, docs, n = [], [], 0
@@ -316,19 +353,19 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
                 docs.append(ids[a + text])
                 n += len(key)
             if n > HELD_HEADS:
-                yield from _packed_heads(splitters, np.concatenate(keys), np.concatenate(docs))
+                yield from _packed_heads(buckets, np.concatenate(keys), np.concatenate(docs))
                 keys, docs, n = [], [], 0
         if n:
-            yield from _packed_heads(splitters, np.concatenate(keys), np.concatenate(docs))
+            yield from _packed_heads(buckets, np.concatenate(keys), np.concatenate(docs))
 
-    shared = stage(texts.mapInArrow(heads, HEADS).repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_shared_heads, "doc_id long, key long, n long"), "shared-heads")
+    shared = stage(dealt(texts.mapInArrow(tidy(heads), HEADS)).mapInArrow(tidy(_shared_heads), "doc_id long, key long, n long"), "shared-heads")
     hot = np.sort(shared.where("doc_id is null").orderBy(F.desc("n")).limit(MAX_HOT_HEADS).select("key").toArrow()["key"].to_numpy().view(np.uint64))
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, n = [], 0
         for batch in batches:
             for a, b, data, offsets in text_slices(batch["text"], 2 * _SLICE):
-                new = _strings(data, offsets, batch["doc_id"][a:b].to_numpy(), batch["keys"][a:b], splitters, hot)
+                new = _strings(data, offsets, batch["doc_id"][a:b].to_numpy(), batch["keys"][a:b], buckets, hot)
                 rows += new
                 n += sum(map(len, chain.from_iterable(row[1:] for row in new)))
                 if n > HELD_BYTES:
@@ -336,11 +373,10 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
                     rows, n = [], 0
         if rows:
             yield _joined(rows)
-        give_back_memory()
 
     wanted = shared.where("doc_id is not null").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
-    around = texts.join(wanted, "doc_id").mapInArrow(strings, STRINGS)
-    return around.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_sorted_buckets, "doc_id long, start long, end long")
+    around = texts.join(wanted, "doc_id").mapInArrow(tidy(strings), STRINGS)
+    return dealt(around).mapInArrow(tidy(_sorted_buckets), "doc_id long, start long, end long")
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
@@ -355,12 +391,12 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b, data, offsets in text_slices(batch["text"], 2 * _SLICE):
-                rise = np.zeros(len(data) + 1, np.int64)
+                rise = np.zeros(len(data) + 1, np.int32)
                 for column, sign in (("starts", 1), ("ends", -1)):
                     places = batch[column][a:b].fill_null([])
                     owner = np.repeat(np.arange(b - a), places.value_lengths().to_numpy())
-                    rise += sign * np.bincount(places.flatten().to_numpy().astype(np.int64) + offsets[owner], minlength=len(rise))
-                gone = np.cumsum(rise)[:-1] > 0
+                    np.add.at(rise, places.flatten().to_numpy().astype(np.int64) + offsets[owner], sign)
+                gone = np.cumsum(rise, dtype=np.int32, out=rise)[:-1] > 0
                 edge = np.zeros(len(data) + 1, bool)
                 edge[1:-1] = gone[1:] != gone[:-1]
                 edge[offsets] = True
@@ -370,12 +406,12 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
                 text = np.searchsorted(offsets, starts, side="right") - 1
                 pairs = pa.StructArray.from_arrays([pa.array(starts - offsets[text]), pa.array(ends - offsets[text])], ["start", "end"])
                 lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(b - a + 1)).astype(np.int32)), pairs)
-                limits = np.concatenate([[0], np.cumsum(~gone)])[offsets].astype(np.int32)
+                limits = np.append(np.int32(0), np.cumsum(~gone, dtype=np.int32))[offsets]
                 kept = pa.Array.from_buffers(pa.binary(), b - a, [None, pa.py_buffer(limits), pa.py_buffer(data[~gone].tobytes())])
                 yield pa.RecordBatch.from_arrays([batch["doc_id"][a:b], pa.array(np.diff(offsets)), lists, kept], ["doc_id", "n_bytes", "spans", "kept"])
 
     ranges = repeated_ranges(documents).groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
-    found = _texts(documents).join(ranges, "doc_id", "left").mapInArrow(cut, "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
+    found = _texts(documents).join(ranges, "doc_id", "left").mapInArrow(tidy(cut), "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
     return found.withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
 
 
@@ -390,7 +426,7 @@ def cut_repeats(documents: DataFrame) -> DataFrame:
             texts = [(kept or b"").decode("utf-8", "ignore") for kept in batch["kept"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.string())], ["id", "left"])
 
-    left = remove_repeats(documents).select("doc_id", "kept").mapInArrow(readable, "id long, left string")
+    left = remove_repeats(documents).select("doc_id", "kept").mapInArrow(tidy(readable), "id long, left string")
     about = documents.drop("text").dropDuplicates(["doc_id"])
     found = left.join(about, F.col("id").eqNullSafe(about["doc_id"])).withColumn("text", F.col("left"))
     if "n_chars" in documents.columns:

@@ -59,3 +59,30 @@ def test_repeated_rows_and_no_rows(spark):
     df = spark.createDataFrame([(2, text), (2, text), (1, "short"), (None, "no id")], "doc_id long, text string")
     assert sorted((r.doc_id or 0, len(r.kept), len(r.spans)) for r in rp.remove_repeats(df).collect()) == [(0, 5, 0), (1, 5, 0), (2, 190, 0), (2, 190, 0)]
     assert rp.remove_repeats(df.limit(0)).count() == 0
+
+
+def test_a_repeated_phrase_is_found_wherever_it_stands(spark, rng):
+    letters = np.array(list("abcdefghijklmnopqrstuvwxyz"))
+    write = lambda n: "".join(rng.choice(letters, n))
+    rows = [(i, write(i) + write(int(rng.integers(3, 60))) * 8 + write(20)) for i in range(128)]
+    rows += [(i, write(12) * 30) for i in range(128, 140)]
+    got = rp.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert sorted((r.doc_id, r.n_bytes, [tuple(s) for s in r.spans], bytes(r.kept)) for r in got) == brute(rows)
+
+
+def test_long_texts_are_searched_in_pieces(spark, rows, monkeypatch):
+    text = "".join(t or "" for _, t in rows)
+    data = np.frombuffer(text.encode(), np.uint8)
+    offsets = np.array([0, 50, 50, 9_000, len(data)])
+    whole = rp.suffix_heads(data, offsets)
+    monkeypatch.setattr(rp, "_PIECE", 1_000)
+    text_, start, size, key = rp.suffix_heads(data, offsets)
+    spread = lambda text, start, size, key: sorted(zip(np.repeat(text, size), rp._expanded(start, size)[0], np.repeat(key, size)))
+    assert spread(text_, start, size, key) == spread(*whole)
+
+
+def test_many_buckets(spark, rows, monkeypatch):
+    for name, value in (("BUCKET_BYTES", 500), ("TASK_BYTES", 2_000), ("MAX_SPLITTERS", 7)):
+        monkeypatch.setattr(rp, name, value)
+    got = rp.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_bytes, [tuple(s) for s in r.spans], bytes(r.kept)) for r in got) == brute(rows)
