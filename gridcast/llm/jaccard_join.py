@@ -139,12 +139,15 @@ def _bucket_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         points = np.frombuffer(b"".join(table["counts"].to_pylist()), "<u4").reshape(-1, COUNT_GROUPS).astype(np.int64)
         tree, a, b = CountTree(points), [], []
         within = table["low"][0] == table["high"][0]
-        for i, point in enumerate(points):
-            near = tree.candidates(point)
-            near = near[(ids[near] < ids[i]) & (component[near] != component[i]) & (within | (block[near] != block[i]))]
-            a.append(np.full(len(near), ids[i]))
-            b.append(ids[near])
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
+        # Every pair across components has a member outside the largest one, so only those are looked up.
+        names, n = np.unique(component, return_counts=True)
+        largest = component == names[n.argmax()]
+        for i in np.flatnonzero(~largest):
+            near = tree.candidates(points[i])
+            near = near[(largest[near] | (ids[near] < ids[i])) & (component[near] != component[i]) & (within | (block[near] != block[i]))]
+            a.append(np.maximum(ids[near], ids[i]))
+            b.append(np.minimum(ids[near], ids[i]))
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.empty(0, np.int64), *c])) for c in (a, b)], ["a", "b"])
 
     held, key = [], None
     for batch in batches:
