@@ -14,6 +14,8 @@ earlier ones, but no request is replayed in a loop:
   write to it (a create writes every field), which is an aggregation that
   combines map-side.
 
+:func:`version_history` lists every state that a record had on the way.
+
 The result is a new table; the input is never modified.  The ordered
 requests are checkpointed once to the session's checkpoint folder.
 """
@@ -26,7 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.operators.series import DEFAULT_BLOCK_HOURS, neighbours, positional_window, with_position
+from gridcast.operators.series import DEFAULT_BLOCK_HOURS, neighbours, with_position
 
 # Statuses reported per request.
 OK, CONFLICT, NOT_FOUND, INVALID = "ok", "conflict", "not_found", "invalid"
@@ -41,6 +43,7 @@ class Applied:
     statuses: DataFrame
     table: DataFrame
     removed_keys: DataFrame
+    events: DataFrame
 
 
 def apply_changes(
@@ -59,7 +62,8 @@ def apply_changes(
     values).  A create supplies every field.
 
     Returns the status per request, the new table and the keys that lost their
-    row at least once (for cascading deletes to child tables).
+    row at least once (for cascading deletes to child tables).  ``events`` are
+    the requests with their ``status``.
     """
     keys, fields = list(keys), list(fields)
     present = table.select(*keys).withColumn("_init", F.lit(True))
@@ -68,20 +72,8 @@ def apply_changes(
         F.col("valid") & (F.col("action") == "delete"), F.lit(False)
     )
     ev = ev.withColumn("_setter", setter)
-    ev = with_position(ev, keys, "received_at", block_hours, "_pos", list(ORDER)).withColumn(
-        "_pos", F.col("_pos").cast("double")
-    )
-    ev = neighbours(ev, ["_setter"], keys, "received_at", "_pos", block_hours, list(ORDER), ("prev",))
-    ev = positional_window(
-        ev,
-        lambda w: {"_before": F.lag(F.col("_prev__setter")["v"], 1).over(w)},
-        1,
-        keys,
-        "received_at",
-        block_hours,
-        order=list(ORDER),
-    )
-    exists = F.coalesce(F.col("_before"), F.col("_init"))
+    ev = neighbours(ev, ["_setter"], keys, "received_at", None, block_hours, ORDER, ("prev",), strict=True)
+    exists = F.coalesce(F.col("_prev__setter")["v"], F.col("_init"))
     action = F.col("action")
     status = (
         F.when(~F.col("valid"), F.lit(INVALID))
@@ -116,7 +108,52 @@ def apply_changes(
     ]
     new_table = merged.where(keep).select(*keys, *values)
     removed = final.where(F.col("_removed")).select(*keys)
-    return Applied(statuses, new_table, removed)
+    return Applied(statuses, new_table, removed, ev)
+
+
+def version_history(
+    table: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    fields: Sequence[str],
+    block_hours: int | None = DEFAULT_BLOCK_HOURS,
+) -> DataFrame:
+    """Every version that a record of ``table`` had while ``events`` of
+    :func:`apply_changes` were applied to it.
+
+    Returns ``keys``, ``version`` (from 1, going on after a delete), the
+    ``change_id`` and time (``valid_from``) of the request that opened it, both
+    null for rows stored at the start, the time of the one that ended it
+    (``valid_to``, null while it stands) and its ``fields``.  Requests that failed
+    or changed no value leave no trace.  Only records with requests are ordered.
+    """
+    keys, fields = list(keys), list(fields)
+    done = events.where(F.col("status") == OK)
+    touched = done.select(*keys).distinct()
+    first = {o: F.lit(None).cast(events.schema[o].dataType) for o in ORDER}
+    sets = {f"set_{f}": F.lit(True) for f in fields}
+    start = table.join(touched, keys, "left_semi").withColumns({**first, **sets, "action": F.lit("create")})
+    ev = start.unionByName(done.select(*start.columns))
+
+    create, delete = F.col("action") == "create", F.col("action") == "delete"
+    wrote = {f"_w_{f}": F.when(create | (~delete & F.col(f"set_{f}")), F.struct(F.col(f).alias("v"))) for f in fields}
+    ev = neighbours(ev.withColumns(wrote), list(wrote), keys, "received_at", None, block_hours, ORDER, ("prev",), strict=True)
+    before = {f: F.col(f"_prev__w_{f}")["v"]["v"] for f in fields}
+    after = {f: F.when(F.col(f"_w_{f}").isNotNull(), F.col(f"_w_{f}")["v"]).otherwise(before[f]) for f in fields}
+    changed = F.lit(False)
+    for f in fields:
+        changed = changed | ~after[f].eqNullSafe(before[f])
+    turns = ev.select(*keys, *ORDER, (create | (~delete & changed)).alias("_opens"), delete.alias("_ends"), *[after[f].alias(f) for f in fields])
+    turns = turns.where("_opens or _ends").withColumn("_at", F.col("received_at")).checkpoint()
+    turns = neighbours(turns, ["_at"], keys, "received_at", None, block_hours, ORDER, ("next",), strict=True)
+    versions = with_position(turns.where("_opens"), keys, "received_at", block_hours, "_n", list(ORDER))
+
+    def shown(rows: DataFrame, version: Column, **times: Column) -> DataFrame:
+        return rows.select(*keys, version.cast("long").alias("version"), *[c.alias(n) for n, c in times.items()], *fields)
+
+    untouched = table.join(touched, keys, "left_anti").withColumns(first)
+    began = {"change_id": F.col("change_id"), "valid_from": F.col("received_at")}
+    return shown(versions, F.col("_n") + 1, **began, valid_to=F.col("_next__at")["v"]).union(shown(untouched, F.lit(1), **began, valid_to=F.col("received_at")))
 
 
 def valid_number(v: Column, path: str) -> Column:

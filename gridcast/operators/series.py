@@ -70,14 +70,17 @@ def neighbours(
     block_hours: int | None = DEFAULT_BLOCK_HOURS,
     order: Sequence[str] | None = None,
     directions: Sequence[str] = ("prev", "next"),
+    strict: bool = False,
 ) -> DataFrame:
     """Attach, for every row and column ``c``, the nearest known point at or
-    before it (``_prev_c``) and at or after it (``_next_c``) within its key.
+    before it (``_prev_c``) and at or after it (``_next_c``) within its key;
+    with ``strict``, the row itself doesn't count.
 
     Points are ``struct(t, v)`` where ``t`` is the ``axis`` column (default: the
-    instant in seconds) and ``v`` the value.  Rows are ordered by ``order``
-    (default ``[ts]``), which must be unique within a key and must start with
-    the timestamp ``ts`` that defines the blocks; ``axis`` must grow with it.
+    instant in seconds, or all of ``order`` if it has more columns) and ``v`` the
+    value.  Rows are ordered by ``order`` (default ``[ts]``), which must be unique
+    within a key and must start with the timestamp ``ts`` that defines the blocks;
+    ``axis`` must grow with it.
     """
     keys = list(keys)
     cols = list(cols)
@@ -86,11 +89,12 @@ def neighbours(
     helper = []
     if axis is None:
         axis = "_gc_axis"
-        df = df.withColumn(axis, F.unix_micros(F.col(ts)).cast("double") / F.lit(1e6))
+        instant = F.unix_micros(F.col(ts)).cast("double") / F.lit(1e6)
+        df = df.withColumn(axis, F.struct(*order) if len(order) > 1 else instant)
         helper.append(axis)
 
     def in_partition(frame: DataFrame, part: list[str]) -> DataFrame:
-        running = (Window.unboundedPreceding, 0)
+        running = (Window.unboundedPreceding, -1 if strict else 0)
         asc = Window.partitionBy(*part).orderBy(*[F.col(o).asc() for o in order]).rowsBetween(*running)
         desc = Window.partitionBy(*part).orderBy(*[F.col(o).desc() for o in order]).rowsBetween(*running)
         out = frame
@@ -354,6 +358,39 @@ def regularize(
     return interpolate(series, [out], keys, ts, "time", block_hours)
 
 
+def longest_run(
+    df: DataFrame,
+    flag: str,
+    keys: Sequence[str] = (),
+    ts: str = "ts",
+    block_hours: int = DEFAULT_BLOCK_HOURS,
+    name: str = "longest_run",
+) -> DataFrame:
+    """Per key, the most rows in a row that have ``flag`` and follow each other by
+    exactly one hour; 0 if none has it.  ``ts`` must be unique per key.
+
+    Each time block is searched by itself.  Only runs that touch the edge of a
+    block are then joined to those of the next one, at most two a block.
+    """
+    df, keys = _single_key(df.select(*keys, ts, flag), list(keys))
+    rows = df.withColumns({_BLK: _time_block(ts, block_hours), "_t": F.unix_micros(ts), "_on": F.coalesce(F.col(flag), F.lit(False))})
+    w = Window.partitionBy(*keys, _BLK).orderBy(ts)
+    hour = F.lit(3_600_000_000)
+    rows = rows.withColumns({"_n": F.row_number().over(w), "_k": F.sum(F.col("_on").cast("int")).over(w), "_last": F.lead(ts).over(w).isNull()})
+    # Both are the same in rows that follow each other by an hour without an unflagged one between them.
+    runs = rows.where("_on").groupBy(*keys, _BLK, (F.col("_t") - hour * F.col("_n")).alias("_step"), (F.col("_n") - F.col("_k")).alias("_off")).agg(
+        F.count(F.lit(1)).alias("_size"), F.min("_t").alias("_from"), F.max("_t").alias("_to"), (F.min("_n") == 1).alias("_opens"), F.bool_or("_last").alias("_closes")
+    )
+    order = Window.partitionBy(*keys).orderBy("_from")
+    follows = F.lag("_closes").over(order) & F.col("_opens") & (F.col("_from") == F.lag("_to").over(order) + hour)
+    edge = runs.where("_opens or _closes").withColumn("_new", F.when(follows, F.lit(0)).otherwise(F.lit(1)))
+    edge = edge.withColumn("_chain", F.sum("_new").over(order)).groupBy(*keys, "_chain").agg(F.sum("_size").alias("_size"))
+    best = runs.where("not _opens and not _closes").select(*keys, "_size").union(edge.select(*keys, "_size"))
+    found = df.select(*keys).distinct().join(best.groupBy(*keys).agg(F.max("_size").alias(name)), keys, "left") if keys else best.agg(F.max("_size").alias(name))
+    found = found.na.fill(0, [name])
+    return found.select(f"{_KEY}.*", name) if keys else found
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each key under ``order`` (a list of sort columns)."""
     return top_per_key(df, keys, order, 1)

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from gridcast.functions import hour_start, instant_with_offset, month_start, strip, to_utc, weekday
 from gridcast.operators import stats
 from gridcast.operators.series import (
+    DEFAULT_BLOCK_HOURS,
     full_mean,
     interpolate,
+    longest_run,
     positional_window,
     regularize,
     rolling_mean,
@@ -442,3 +444,32 @@ def measures_as_float(weather: DataFrame) -> DataFrame:
             for f in weather.schema.fields
         ]
     )
+
+
+def merit_order_effect(wh: Warehouse) -> DataFrame:
+    """Per area, how much the price changes with each MW of solar and onshore wind while the load
+    stays the same, and with each MW of load.  Areas without a complete hour have ``n`` 0."""
+    fit = stats.two_factor_fit("price_actual", "renewables", LOAD)
+    names = {"n": "n", "intercept": "intercept", "effect_a": "renewables_effect", "effect_b": "load_effect", "r2": "r2"}
+    found = with_renewables(wh).groupBy("area_code").agg(*[fit[k].alias(name) for k, name in names.items()])
+    areas = wh.raw.energy.select("area_code").where("area_code is not null").distinct()
+    return areas.join(found, "area_code", "left").na.fill(0, ["n"])
+
+
+def weather_gap_report(raw_weather: DataFrame, block_hours: int = DEFAULT_BLOCK_HOURS) -> DataFrame:
+    """Per city, its hours, how many the cleaning fills by interpolation, the longest run of such
+    hours, and how many each measure was filled in.
+
+    A missing or implausible value is filled wherever the city has any other value of the measure.
+    """
+    hours = cleaning.dedupe_weather(raw_weather)
+    known = hours.groupBy("city_name").agg(*[(F.count(m) > 0).alias(f"_any_{m}") for m in WEATHER_MEASURES])
+    filled = {f"{m}_filled": F.col(m).isNull() & F.col(f"_any_{m}") for m in WEATHER_MEASURES}
+    marked = hours.join(broadcast_if_small(known), "city_name").select("city_name", "ts", *[c.alias(n) for n, c in filled.items()])
+    some = F.greatest(*[F.col(n) for n in filled])
+    marked = marked.withColumn("filled", some)
+    counts = marked.groupBy("city_name").agg(
+        F.count(F.lit(1)).alias("n_hours"), F.count_if("filled").alias("n_filled"), *[F.count_if(n).alias(n) for n in filled]
+    )
+    runs = longest_run(marked, "filled", ["city_name"], "ts", block_hours)
+    return counts.join(runs, "city_name").select("city_name", "n_hours", "n_filled", "longest_run", *filled)

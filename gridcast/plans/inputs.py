@@ -17,7 +17,7 @@ class GridTables:
 
     ``root`` holds one Parquet table per export: ``grid_areas``,
     ``energy_hourly``, ``weather_sites``, ``weather_hourly``,
-    ``source_catalog``, ``hourly_documents`` and ``record_changes``.
+    ``source_catalog``, ``hourly_documents``, ``record_changes`` and ``csv_deliveries``.
     """
 
     spark: SparkSession
@@ -60,3 +60,7 @@ class GridTables:
     @cached_property
     def changes(self) -> DataFrame:
         return self.table("record_changes")
+
+    @cached_property
+    def deliveries(self) -> DataFrame:
+        return self.table("csv_deliveries")

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.plans import analysis, changes, cleaning, documents, features, forecasting, relational, scoring
+from gridcast.operators.changes import version_history
+from gridcast.plans import analysis, changes, cleaning, deliveries, documents, features, forecasting, relational, scoring, sync
 from gridcast.plans.inputs import GridTables
 from gridcast.plans.relational import utc
 from gridcast.plans.warehouse import (
@@ -21,7 +22,7 @@ from gridcast.plans.warehouse import (
     load_warehouse,
 )
 from gridcast.session import ensure_checkpoint_dir, ensure_utc, new_run_dir, shared_dir
-from gridcast.sources.tables import write_json_lines, write_table
+from gridcast.sources.tables import ENERGY_MEASURES, read_documents, write_documents, write_json_lines, write_table
 
 # Fixed parameters of the standard reports.
 REPORT_DAY = (utc("2022-06-01 00:00"), utc("2022-06-01 23:00"))
@@ -93,12 +94,35 @@ def load_warehouse_job(spark: SparkSession, root: str) -> DataFrame:
 
 def nest_documents_job(spark: SparkSession, root: str) -> DataFrame:
     """Write and return the nested hourly documents."""
-    from gridcast.sources.tables import read_documents, write_documents
-
     path = write_documents(warehouse(spark, root).documents, new_run_dir(spark, "documents"))
     return read_documents(spark, path)
 
 
+def _delivered(spark: SparkSession, root: str, run: str) -> tuple[DataFrame, dict[str, str]]:
+    """The lines of all delivered files, read once, with the broken ones also in a quarantine folder."""
+    raw = GridTables(ensure_utc(spark), root)
+    sources = deliveries.source_columns(raw.catalog)
+    lines = written_to(spark, deliveries.delivered_lines(raw.deliveries, [*ENERGY_MEASURES, *sources.values()]), f"{run}/lines")
+    write_table(deliveries.quarantined(lines), f"{run}/quarantine")
+    return lines, sources
+
+
+def import_csv_deliveries_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write and return one clean record per area and hour from the delivered CSV files."""
+    run = new_run_dir(spark, "csv-deliveries")
+    return written_to(spark, deliveries.hourly_records(*_delivered(spark, root, run)), f"{run}/hourly")
+
+
+def refresh_from_deliveries_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write demand and generation with the delivered values in place; return every value that changed."""
+    run, wh = new_run_dir(spark, "refreshed"), warehouse(spark, root)
+    lines, sources = _delivered(spark, root, run)
+    changed = written_to(spark, deliveries.corrections(lines, sources, wh.demand, wh.generation), f"{run}/changes")
+    for name, table in zip(("demand", "generation"), deliveries.refreshed(changed, wh.demand, wh.generation), strict=True):
+        write_table(table, f"{run}/{name}")
+    return changed
+
+
 # Relational questions -----------------------------------------------------
 
 
@@ -356,7 +380,7 @@ def _apply_relational(spark: SparkSession, root: str):
     table = written_to(spark, applied.table, f"{run}/demand")
     written_to(spark, changes.cascade(wh.generation, removed), f"{run}/generation")
     written_to(spark, changes.cascade(wh.weather_observations, removed), f"{run}/weather_observations")
-    return statuses, table
+    return changes.Applied(statuses, table, removed, applied.events)
 
 
 def written_to(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -365,11 +389,24 @@ def written_to(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def relational_change_statuses_job(spark: SparkSession, root: str) -> DataFrame:
-    return _relational_applied(spark, root)[0]
+    return _relational_applied(spark, root).statuses
 
 
 def relational_records_after_changes_job(spark: SparkSession, root: str) -> DataFrame:
-    return _relational_applied(spark, root)[1]
+    return _relational_applied(spark, root).table
+
+
+def record_version_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every stored demand record through the change log."""
+    events = _relational_applied(spark, root).events
+    return version_history(warehouse(spark, root).demand, events, ["area_code", "ts"], ENERGY_MEASURES)
+
+
+def sync_document_store_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write and return the documents that match the demand records after both stores took their changes."""
+    records, docs = _relational_applied(spark, root), documents_after_changes_job(spark, root)
+    synced = sync.synced_documents(records.table, docs, warehouse(spark, root).documents, records.removed_keys)
+    return read_documents(spark, write_documents(synced, new_run_dir(spark, "synced-documents")))
 
 
 def _document_applied(spark: SparkSession, root: str):
@@ -384,8 +421,6 @@ def _apply_documents(spark: SparkSession, root: str):
     applied = changes.apply_document_changes(raw.documents, raw.changes)
     run = new_run_dir(spark, "document-changes")
     statuses = written_to(spark, applied.statuses, f"{run}/statuses")
-    from gridcast.sources.tables import read_documents, write_documents
-
     docs = read_documents(spark, write_documents(applied.table, f"{run}/documents"))
     return statuses, docs
 
@@ -546,6 +581,14 @@ def published_forecast_errors_job(spark: SparkSession, root: str) -> DataFrame:
     return analysis.published_forecast_errors(GridTables(ensure_utc(spark), root).energy)
 
 
+def merit_order_effect_job(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.merit_order_effect(warehouse(spark, root))
+
+
+def weather_gap_report_job(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.weather_gap_report(GridTables(ensure_utc(spark), root).weather)
+
+
 def forecast_residuals_by_hour_job(spark: SparkSession, root: str) -> DataFrame:
     return forecasting.residuals_by_hour(
         forecast_data(spark, root), _tuned_forest(spark, root), _tuned_booster(spark, root)

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from gridcast.operators.changes import apply_changes
+from gridcast.operators.changes import apply_changes, version_history
 from gridcast.plans import changes as plans
 from gridcast.plans.jobs import warehouse
 
@@ -93,6 +93,43 @@ def test_engine_matches_sequential_replay(spark, block):
     assert removed == {("A", T0 + timedelta(hours=2))}
 
 
+def history(table, requests, statuses):
+    """Versions from applying the successful requests one at a time."""
+    versions = {(r["area_code"], r["ts"]): [[None, None, None, [r[m] for m in MEASURES]]] for r in table}
+    for r in sorted(requests, key=lambda r: (r["received_at"], r["change_id"])):
+        if statuses[r["change_id"]] != "ok":
+            continue
+        own = versions.setdefault((r["area_code"], r["ts"]), [])
+        if r["action"] == "delete":
+            own[-1][2] = r["received_at"]
+            continue
+        values = [r[m] if r["action"] == "create" or r[f"set_{m}"] else own[-1][3][i] for i, m in enumerate(MEASURES)]
+        if r["action"] == "create" or values != own[-1][3]:
+            if r["action"] != "create":
+                own[-1][2] = r["received_at"]
+            own.append([r["change_id"], r["received_at"], None, values])
+    return sorted((*key, n + 1, *map(str, v[:3]), *map(str, v[3])) for key, own in versions.items() for n, v in enumerate(own))
+
+
+@pytest.mark.parametrize("block", [None, 1])
+def test_version_history_matches_replay(spark, rng, block):
+    table = [{"area_code": "A", "ts": T0 + timedelta(hours=h), "total_load_actual": 1.0, "price_actual": None, "price_day_ahead": 2.0} for h in range(5)]
+    reqs = []
+    for cid in range(150):
+        action = str(rng.choice(["create", "update", "patch", "delete"], p=[0.3, 0.2, 0.3, 0.2]))
+        values = {m: None if m != MEASURES[0] and rng.random() < 0.3 else float(rng.integers(3)) for m in MEASURES if action == "create" or rng.random() < 0.5}
+        # Several requests arrive in the same minute: their ids decide.
+        reqs.append(request(cid, action, int(rng.integers(8)), int(rng.integers(60)) * 7, valid=bool(rng.random() < 0.9), **values))
+    t = spark.createDataFrame([tuple(r.values()) for r in table], "area_code string, ts timestamp, total_load_actual double, price_actual double, price_day_ahead double")
+    rq = spark.createDataFrame([tuple(r[c.split()[0]] for c in SCHEMA.split(", ")) for r in reqs], SCHEMA)
+    applied = apply_changes(t, rq, ["area_code", "ts"], MEASURES, block_hours=block)
+    state, statuses = replay(table, reqs)
+    assert {r["change_id"]: r["status"] for r in applied.statuses.collect()} == statuses
+    rows = version_history(t, applied.events, ["area_code", "ts"], MEASURES, block_hours=block).collect()
+    assert sorted((r["area_code"], r["ts"], r["version"], str(r["change_id"]), str(r["valid_from"]), str(r["valid_to"]), *(str(r[m]) for m in MEASURES)) for r in rows) == history(table, reqs, statuses)
+    assert {(r["area_code"], r["ts"]): {m: r[m] for m in MEASURES} for r in rows if r["valid_to"] is None} == state
+
+
 def test_payload_validation_reasons(spark):
     # Request bodies below are made up for the test, including the truncated one.
     rows = [
