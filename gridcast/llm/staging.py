@@ -22,3 +22,15 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+# Rows of texts that travel to a Python worker at once.
+TEXTS_AT_ONCE = 2_000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Let this session hand rows to Python in smaller batches, unless it has fewer at once already:
+    every task holds several copies of a batch, and texts are long."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= TEXTS_AT_ONCE:
+        spark.conf.set(key, str(TEXTS_AT_ONCE))
