@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridcast.llm import decontamination, jaccard_join, quality, repeated_passages, sentencepiece_backend
-from gridcast.llm.staging import read, stage
+from gridcast.llm.staging import read, small_batches, stage
 from gridcast.llm.wordwise import tokenizer_file
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier, fitted on the labelled ones, rejects."""
+    """Drop documents that the quality classifier, fitted on the labelled ones, rejects.
+
+    From this stage on the session passes texts to Python in small batches.
+    """
+    small_batches(spark)
     return quality.keep_good(docs, quality.fit(docs, read(spark, sf_dir, "labels")))
 
 
