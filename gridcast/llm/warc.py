@@ -152,7 +152,7 @@ def write_archives(chunks: DataFrame, folder: str, date: str = "1970-01-01T00:00
                 revisit = r["refers_to"] is not None
                 archive.begin({
                     "WARC-Type": "revisit" if revisit else "response",
-                    "WARC-Record-ID": f"<urn:page:{r['page_id']}>",
+                    "WARC-Record-ID": f"<urn:page:{'' if r['page_id'] is None else r['page_id']}>",
                     "WARC-Date": date,
                     "WARC-Target-URI": r["url"] and "".join(r["url"].splitlines()),
                     "WARC-Payload-Digest": f"sha1:{r['payload_digest']}",
@@ -220,7 +220,7 @@ def records_of(source: BinaryIO, chunk_bytes: int = CHUNK_BYTES, with_data: bool
                 raise ValueError("the archive ends within a record's headers")
             key, _, value = line.decode().partition(":")
             headers[key.lower()] = value.strip()
-        page, refers = (int(headers[k].strip("<>").rpartition(":")[2]) if k in headers else None for k in ("warc-record-id", "warc-refers-to"))
+        page, refers = (int(number) if (number := headers.get(k, "").strip("<>").rpartition(":")[2]) else None for k in ("warc-record-id", "warc-refers-to"))
         size, about = int(headers["content-length"]), (page, headers.get("warc-target-uri"), headers["warc-type"], refers)
         if headers["warc-type"] == "revisit":
             yield *about, 0, True, int(headers["x-payload-length"]), headers["warc-payload-digest"].partition(":")[2], None
@@ -254,7 +254,7 @@ def with_revisits(chunks: DataFrame, digests: DataFrame, min_bytes: int = 0) ->
     """Add ``refers_to`` to chunk rows, given the digest of every payload.
 
     Among equal payloads of at least ``min_bytes`` the largest page id holds the body.  Of repeated
-    rows with that id each holds one.
+    rows with that id each holds one, and so does every page without an id.
     """
     payload = ["payload_digest", "size"]
     held = digests.where(F.col("size") >= min_bytes).groupBy(*payload).agg(F.max("page_id").alias("holder"), F.count("*").alias("copies"))

@@ -54,3 +54,10 @@ def test_a_broken_archive_is_an_error():
         list(warc.records_of(io.BytesIO(whole)))
     with pytest.raises(ValueError, match="not a WARC record"):
         list(warc.records_of(io.BytesIO(gzip.compress(b"nonsense\n"))))
+
+
+def test_pages_without_an_id_keep_their_bodies(spark, tmp_path):
+    rows = [(None, "http://a.example/", "same page"), (None, None, "same page"), (4, "http://b.example/", "same page"), (9, None, "same page"), (None, "x", None)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    got = [(r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in warc.archive_pages(spark, str(tmp_path)).collect()]
+    assert sorted(got, key=str) == sorted([(None, 9, "response", None)] * 2 + [(4, 9, "revisit", 9), (9, 9, "response", None), (None, 0, "response", None)], key=str)
