@@ -65,21 +65,19 @@ def clean_energy_generation(
 ) -> DataFrame:
     """Cleaned generation: one row per area, hour and catalogued source.
 
-    Every catalogued generation column is unpivoted (nulls kept), matched to the catalog
-    by its header, and interpolated per (area, source) series.  Only catalog
+    Every catalogued generation column is interpolated per area while a row still holds all of
+    them, then unpivoted (nulls kept) and matched to the catalog by its header.  Only catalog
     rows with a source name are used; a source with no value in an area yields
     null rows, never missing rows.
     """
     sources = catalog.where(F.col("source_name").isNotNull()).select("csv_header", "source_name")
     # The catalog is a fixed list of sources: reading its headers lets the scan,
-    # de-duplication and unpivot carry only the catalogued columns.
+    # de-duplication and interpolation carry only the catalogued columns.
     headers = {r["csv_header"] for r in sources.select("csv_header").collect()}
     cols = [c for c in raw.columns if c in headers]
-    parsed = parse_energy(raw, cols)
-    long = parsed.unpivot(["area_code", "ts"], cols, "csv_header", "generation_mw")
-    long = long.join(broadcast_if_small(sources), "csv_header", "inner").drop("csv_header")
-    filled = interpolate(long, ["generation_mw"], ["area_code", "source_name"], "ts", "time", block_hours)
-    return filled.select("area_code", "ts", "source_name", "generation_mw")
+    filled = interpolate(parse_energy(raw, cols), cols, ["area_code"], "ts", "time", block_hours)
+    long = filled.select("area_code", "ts", *cols).unpivot(["area_code", "ts"], cols, "csv_header", "generation_mw")
+    return long.join(broadcast_if_small(sources), "csv_header", "inner").select("area_code", "ts", "source_name", "generation_mw")
 
 
 def dedupe_weather(raw: DataFrame, trim_names: bool = True) -> DataFrame:
