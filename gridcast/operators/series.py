@@ -22,8 +22,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Time covered by one block of a series: 30 days of hourly rows (720 rows).
 DEFAULT_BLOCK_HOURS = 720
@@ -223,6 +227,19 @@ def with_position(
     return out if had_key else out.drop(_KEY)
 
 
+def _position_blocks(
+    df: DataFrame, keys: list[str], ts: str, lookback: int, block_hours: int | None, block_rows: int, order: Sequence[str] | None = None
+) -> DataFrame:
+    """Rows numbered and cut into blocks of positions, each with marked copies of the ``lookback`` rows before it."""
+    size = max(int(block_rows), int(lookback), 1)
+    staged = with_position(df, keys, ts, block_hours, order=order).withColumn(_BLK, F.floor(F.col(_POS) / F.lit(size)).cast("long"))
+    own = staged.withColumn(_HALO, F.lit(False))
+    if lookback <= 0:
+        return own
+    last = staged.where((F.col(_POS) % F.lit(size)) >= F.lit(size - lookback))
+    return own.unionByName(last.withColumn(_BLK, F.col(_BLK) + F.lit(1)).withColumn(_HALO, F.lit(True)))
+
+
 def positional_window(
     df: DataFrame,
     build: Callable[[WindowSpec], dict[str, Column]],
@@ -246,21 +263,52 @@ def positional_window(
     if block_hours is None:
         w = Window.partitionBy(*keys).orderBy(*order)
         return df.withColumns(build(w))
-    size = max(int(block_rows), int(lookback), 1)
     df, keys = _single_key(df, keys)
-    staged = with_position(df, keys, ts, block_hours, order=order).withColumn(_BLK, F.floor(F.col(_POS) / F.lit(size)).cast("long"))
-    own = staged.withColumn(_HALO, F.lit(False))
-    halo = (
-        staged.where((F.col(_POS) % F.lit(size)) >= F.lit(size - lookback))
-        .withColumn(_BLK, F.col(_BLK) + F.lit(1))
-        .withColumn(_HALO, F.lit(True))
-    ) if lookback > 0 else None
-    rows = own.unionByName(halo) if halo is not None else own
+    rows = _position_blocks(df, keys, ts, lookback, block_hours, block_rows, order)
     w = Window.partitionBy(*keys, _BLK).orderBy(F.col(_POS))
     out = rows.withColumns(build(w)).where(~F.col(_HALO))
     return out.drop(_BLK, _POS, _HALO, _KEY)
 
 
+def map_blocks(
+    df: DataFrame,
+    value: str,
+    lookback: int,
+    compute: Callable[[np.ndarray], dict[str, np.ndarray]],
+    schema: str,
+    keys: Sequence[str] = (),
+    ts: str = "ts",
+    block_hours: int | None = DEFAULT_BLOCK_HOURS,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+) -> DataFrame:
+    """Rows that ``compute`` makes of each block of a series, with the key in front.
+
+    ``compute`` gets the DOUBLE column ``value`` of a block in time order, preceded by the
+    ``lookback`` values before it; nulls and places before the start of the series are NaN.  It
+    returns the columns of ``schema``.  For sums over many pairs of rows, which a window could
+    only give as one row each.
+    """
+    keys = list(keys)
+    rows = _position_blocks(df.select(*keys, ts, value), keys, ts, lookback, block_hours, block_rows)
+    out = StructType([*df.select(*keys).schema.fields, *StructType.fromDDL(schema).fields])
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by(_POS)
+        values = table[value].to_numpy().astype(float)
+        if table[_HALO][-1].as_py():  # copies for a block that the series does not reach
+            found = {f.name: [] for f in out.fields[len(keys) :]}
+        else:
+            missing = lookback - int(np.count_nonzero(table[_HALO].to_numpy()))
+            found = compute(np.concatenate([np.full(missing, np.nan), values]))
+        made = pa.table(found)
+        key = table.select(keys).take(pa.array(np.zeros(made.num_rows, dtype=np.int64)))
+        for name in made.column_names:
+            key = key.append_column(name, made[name])
+        return key.cast(to_arrow_schema(out))
+
+    return rows.groupBy(*keys, _BLK).applyInArrow(run, out)
+
+
 def add_lags(
     df: DataFrame,
     value: str,

@@ -3,11 +3,14 @@ trends, autocorrelation and generation mix, per area or per city."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions import hour_start, instant_with_offset, month_start, strip, to_utc, weekday
 from gridcast.operators import stats
+from gridcast.operators.lags import gap_errors, lagged_correlation
 from gridcast.operators.series import (
     DEFAULT_BLOCK_HOURS,
     full_mean,
@@ -214,24 +217,21 @@ def load_autocorrelation(wh: Warehouse, max_lag: int = 192) -> DataFrame:
     """Per area and lag 1..max_lag, the Pearson correlation of the regular
     hourly load with itself shifted by that many rows, each side with its own
     mean.  Every lag appears; lags beyond the series give ``n_pairs`` 0.
+    """
+    return lagged_correlation(regularize_hourly(wh), "load", max_lag, ["area_code"], "ts", wh.block_hours)
+
 
-    All lags come from one positional window; the (row, lag) pairs are
-    aggregated inside the same stage, so they never cross the network.
+def gap_filling_error(wh: Warehouse, gaps: Sequence[int] = (1, 3, 6, 12, 24, 48)) -> DataFrame:
+    """Per area and length of gap, how far interpolated loads and the loads of a week before are
+    from what was measured, had the hours of the gap been missing.
+
+    Every stretch of measured hours counts as a gap if the hours around it and those a week
+    before are measured too.
     """
-    reg = regularize_hourly(wh)
-    lagged = positional_window(
-        reg,
-        lambda w: {"_lags": F.array(*[F.lag("load", k).over(w) for k in range(1, max_lag + 1)])},
-        max_lag,
-        ["area_code"],
-        "ts",
-        wh.block_hours,
-    )
-    pairs = lagged.select("area_code", "load", F.posexplode("_lags").alias("_i", "_prev"))
-    p = stats.pearson("load", "_prev")
-    return pairs.groupBy("area_code", (F.col("_i") + 1).cast("int").alias("lag")).agg(
-        p["n_pairs"].alias("n_pairs"), p["correlation"].alias("acf")
-    )
+    measured = ~F.col("filled") & F.col("load").isNotNull() & (F.abs("load") < F.lit(float("inf")))
+    loads = regularize_hourly(wh).select("area_code", "ts", F.when(measured, F.col("load")).alias("load"))
+    found = gap_errors(loads, "load", gaps, 168, ["area_code"], "ts", wh.block_hours)
+    return found.select("area_code", "gap_hours", "n_gaps", "mae_interpolated", F.col("mae_earlier").alias("mae_week_before"))
 
 
 def volatility_reduction(wh: Warehouse, start, end, n: int = 24) -> DataFrame:
@@ -268,12 +268,12 @@ def generation_wide(wh: Warehouse) -> DataFrame:
     (area, hour, source) fails the job."""
     names = source_names(wh)
     g = wh.clean_generation
+    of = {s: F.col("source_name") == F.lit(s) for s in names}
     out = g.groupBy("area_code", "ts").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count_distinct("source_name").alias("_k"),
-        *[F.max(F.when(F.col("source_name") == F.lit(s), F.col("generation_mw"))).alias(s) for s in names],
+        F.greatest(*[F.count_if(c) for c in of.values()], F.lit(0)).alias("_most"),
+        *[F.max(F.when(c, F.col("generation_mw"))).alias(s) for s, c in of.items()],
     )
-    guard = F.when(F.col("_n") != F.col("_k"), F.raise_error(F.lit("repeated (area_code, ts, source_name)")))
+    guard = F.when(F.col("_most") > 1, F.raise_error(F.lit("repeated (area_code, ts, source_name)")))
     return out.where(guard.isNull()).select("area_code", "ts", *names)
 
 
@@ -373,6 +373,39 @@ def published_forecast_errors(energy: DataFrame) -> DataFrame:
     )
 
 
+def reserve_requirement(energy: DataFrame, cutoff, percent: int = 95) -> DataFrame:
+    """Per area and UTC hour of day, the reserve that covers the errors of the published forecasts.
+
+    The error is how much more load solar and onshore wind left over than forecast.  In at least
+    ``percent`` of the hours before ``cutoff`` it was at most ``reserve_up``, and its opposite at most
+    ``reserve_down``; ``covered_pct`` is the share of later hours in which both would have sufficed.
+    Only hours with all six values count; none is filled in.
+    """
+    load, solar, wind = (PUBLISHED_FORECASTS[m] for m in ("load", "solar", "wind_onshore"))
+    rows = cleaning.parse_energy(energy, [*load, *solar, *wind])
+    for c in (*load, *solar, *wind):
+        rows = rows.where(F.abs(c) < F.lit(float("inf")))
+    forecast, actual = (F.col(load[i]) - F.col(solar[i]) - F.col(wind[i]) for i in (0, 1))
+    # A group holds one value a day, so its arrays stay small however many areas there are.
+    early = F.col("ts") < F.lit(cutoff)
+    errors = rows.withColumn("_e", actual - forecast).groupBy("area_code", F.hour("ts").alias("hour")).agg(
+        F.sort_array(F.collect_list(F.when(early, F.col("_e")))).alias("_train"), F.collect_list(F.when(~early, F.col("_e"))).alias("_test")
+    )
+    errors = errors.where(F.size("_train") > 0).withColumns({"n_train": F.size("_train").cast("long"), "n_test": F.size("_test").cast("long")})
+    # Whole numbers: the smallest rank with at least the given share of all values up to it.
+    rank = F.expr(f"cast((n_train * {int(percent)} + 99) div 100 as int)")
+    errors = errors.withColumns(
+        {
+            "reserve_up": F.greatest(F.lit(0.0), F.element_at("_train", rank)),
+            "reserve_down": F.greatest(F.lit(0.0), -F.element_at("_train", -rank)),
+        }
+    )
+    covered = F.size(F.filter("_test", lambda e: (e >= -F.col("reserve_down")) & (e <= F.col("reserve_up"))))
+    return errors.select(
+        "area_code", "hour", "n_train", "reserve_up", "reserve_down", "n_test", F.try_divide(F.lit(100.0) * covered, F.col("n_test")).alias("covered_pct")
+    )
+
+
 def renewables_price_correlation(wh: Warehouse) -> DataFrame:
     """Per area: Pearson correlation of solar plus onshore wind with the price."""
     p = stats.pearson("renewables", "price_actual")

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,6 +55,17 @@ def lag_features(w, value: str = TARGET) -> dict[str, Column]:
     }
 
 
+def next_lag_features(loads: np.ndarray) -> dict[str, np.ndarray]:
+    """:func:`lag_features` of the hour after the last column of ``loads``, which holds the
+    ``LOOKBACK`` loads before it in each row, NaN where unknown."""
+
+    def mean(n: int) -> np.ndarray:
+        return np.cumsum(loads[:, -n:], axis=1)[:, -1] / n  # added in order, as Spark does
+
+    lags = {f"load_lag{k}": loads[:, -k] for k in (1, 24, 168)}
+    return lags | {f"load_ma{n}": mean(n) for n in (24, 168)}
+
+
 def feature_frame(series: DataFrame, keys: Sequence[str] = ("area_code",), block_hours: int | None = DEFAULT_BLOCK_HOURS) -> DataFrame:
     """Features of every row of a regular hourly series ``(keys, ts, total_load_actual)``.
 

@@ -6,9 +6,21 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridcast.session import ensure_utc
-from gridcast.sources.tables import read_table
+from gridcast.sources.tables import RAW_TABLES, read_table
+
+
+def files_state(spark: SparkSession, root: str) -> str:
+    """A short text that changes when files of the exports under ``root`` are added, removed or replaced.
+
+    Lists the files without opening them.
+    """
+    paths = [f"{root.rstrip('/')}/{name}.parquet" for name in RAW_TABLES]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    file = F.xxhash64("path", "modificationTime", "length")
+    return "{}-{}".format(*files.agg(F.count(F.lit(1)), F.bit_xor(file)).first())
 
 
 @dataclass

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridcast.operators.changes import version_history
 from gridcast.plans import analysis, changes, cleaning, deliveries, documents, features, forecasting, relational, scoring, sync
-from gridcast.plans.inputs import GridTables
+from gridcast.plans.inputs import GridTables, files_state
 from gridcast.plans.relational import utc
 from gridcast.plans.warehouse import (
     CITIES_SCHEMA,
@@ -33,10 +33,16 @@ PAGE_SKIP, PAGE_LIMIT = 200, 100
 _WAREHOUSES: dict = {}
 
 
+def _inputs(spark: SparkSession, root: str) -> tuple:
+    """What staged tables and models of ``root`` are kept under: the session, the folder and the
+    state of its files, so replaced exports are read anew."""
+    return spark.sparkContext.applicationId, root, files_state(spark, root)
+
+
 def warehouse(spark: SparkSession, root: str) -> Warehouse:
     """The staged warehouse of ``root`` for this session: shared tables are
     derived once and checkpointed, then reused by every later question."""
-    key = (spark.sparkContext.applicationId, root)
+    key = _inputs(spark, root)
     if key not in _WAREHOUSES:
         ensure_checkpoint_dir(spark)
         _WAREHOUSES[key] = Warehouse(GridTables(ensure_utc(spark), root), stage=True)
@@ -365,7 +371,7 @@ _APPLIED: dict = {}
 
 
 def _relational_applied(spark: SparkSession, root: str):
-    key = ("relational", spark.sparkContext.applicationId, root)
+    key = ("relational", _inputs(spark, root))
     if key not in _APPLIED:
         _APPLIED[key] = _apply_relational(spark, root)
     return _APPLIED[key]
@@ -410,7 +416,7 @@ def sync_document_store_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _document_applied(spark: SparkSession, root: str):
-    key = ("document", spark.sparkContext.applicationId, root)
+    key = ("document", _inputs(spark, root))
     if key not in _APPLIED:
         _APPLIED[key] = _apply_documents(spark, root)
     return _APPLIED[key]
@@ -440,31 +446,31 @@ _FITTED: dict = {}
 
 def forecast_data(spark: SparkSession, root: str) -> forecasting.ForecastData:
     """Training and test rows of ``root``, built once per session."""
-    key = ("data", spark.sparkContext.applicationId, root)
+    key = ("data", _inputs(spark, root))
     if key not in _FITTED:
         _FITTED[key] = forecasting.ForecastData(warehouse(spark, root), HOLDOUT_START)
     return _FITTED[key]
 
 
 def _tuned_forest(spark: SparkSession, root: str):
-    key = ("forest", spark.sparkContext.applicationId, root)
+    key = ("forest", _inputs(spark, root))
     if key not in _FITTED:
         _FITTED[key] = forecasting.tune_forest(forecast_data(spark, root))
     return _FITTED[key]
 
 
 def _tuned_booster(spark: SparkSession, root: str):
-    key = ("booster", spark.sparkContext.applicationId, root)
+    key = ("booster", _inputs(spark, root))
     if key not in _FITTED:
         _FITTED[key] = forecasting.tune_booster(forecast_data(spark, root))
     return _FITTED[key]
 
 
 def model_dir(spark: SparkSession, root: str) -> str:
-    """Where the next-hour model trained on ``root`` is saved."""
+    """Where the next-hour model trained on the present files of ``root`` is saved."""
     import hashlib
 
-    return shared_dir(spark, "models/next-hour-" + hashlib.sha1(root.encode()).hexdigest()[:16])
+    return shared_dir(spark, "models/next-hour-" + hashlib.sha1(f"{root} {files_state(spark, root)}".encode()).hexdigest()[:16])
 
 
 def linear_forecast_job(spark: SparkSession, root: str) -> DataFrame:
@@ -498,15 +504,24 @@ def train_forecaster_job(spark: SparkSession, root: str) -> DataFrame:
     return forecasting.train_forecaster(forecast_data(spark, root), model_dir(spark, root), _tuned_booster(spark, root))
 
 
-def forecast_next_hour_job(spark: SparkSession, root: str) -> DataFrame:
-    """Forecast with the saved model, training and saving it first if absent."""
+def _saved_forecaster(spark: SparkSession, root: str):
+    """The saved model with its metadata, trained and saved first if absent."""
     path = model_dir(spark, root)
     try:
-        model, meta = forecasting.load_forecaster(spark, path)
+        return forecasting.load_forecaster(spark, path)
     except FileNotFoundError:
         forecasting.train_forecaster(forecast_data(spark, root), path, _tuned_booster(spark, root))
-        model, meta = forecasting.load_forecaster(spark, path)
-    return forecasting.forecast_next_hour(warehouse(spark, root), model, meta)
+        return forecasting.load_forecaster(spark, path)
+
+
+def forecast_next_hour_job(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast the hour after each area's latest record with the saved model."""
+    return forecasting.forecast_next_hour(warehouse(spark, root), *_saved_forecaster(spark, root))
+
+
+def forecast_next_day_job(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast the 24 hours after each area's latest record with the saved model."""
+    return forecasting.forecast_next_day(warehouse(spark, root), *_saved_forecaster(spark, root))
 
 
 # Streams ------------------------------------------------------------------
@@ -581,6 +596,15 @@ def published_forecast_errors_job(spark: SparkSession, root: str) -> DataFrame:
     return analysis.published_forecast_errors(GridTables(ensure_utc(spark), root).energy)
 
 
+def reserve_requirement_job(spark: SparkSession, root: str) -> DataFrame:
+    """Reserves from the forecast errors before the holdout, checked on the holdout."""
+    return analysis.reserve_requirement(GridTables(ensure_utc(spark), root).energy, HOLDOUT_START)
+
+
+def gap_filling_error_job(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.gap_filling_error(warehouse(spark, root))
+
+
 def merit_order_effect_job(spark: SparkSession, root: str) -> DataFrame:
     return analysis.merit_order_effect(warehouse(spark, root))
 

@@ -1,10 +1,13 @@
 """Physical plans keep the properties that matter at scale."""
 
 import re
+import shutil
 
 import pytest
 
 from gridcast.plans import jobs
+from gridcast.plans.inputs import GridTables, files_state
+from gridcast.plans.warehouse import Warehouse
 
 
 def executed(df) -> str:
@@ -16,6 +19,19 @@ def single_partition_windows(plan: str) -> list[str]:
     return [line for line in plan.splitlines() if re.search(r"Window \[.*\], \[\], \[", line)]
 
 
+def plan_from_raw(spark, root, job) -> str:
+    """The plan of a job over a warehouse without staged tables, so the whole of it shows."""
+    key = jobs._inputs(spark, root)
+    staged = jobs._WAREHOUSES.pop(key, None)
+    jobs._WAREHOUSES[key] = Warehouse(GridTables(spark, root))
+    try:
+        return executed(job(spark, root))
+    finally:
+        del jobs._WAREHOUSES[key]
+        if staged:
+            jobs._WAREHOUSES[key] = staged
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -24,29 +40,25 @@ def single_partition_windows(plan: str) -> list[str]:
         jobs.weather_by_position_job,
         jobs.regularize_hourly_job,
         jobs.build_features_job,
-        jobs.load_autocorrelation_job,
         jobs.analysis_table_job,
         jobs.latest_snapshot_job,
         jobs.relational_records_after_changes_job,
     ],
 )
 def test_no_python_and_no_single_task_window(spark, sf0001, job):
-    from gridcast.plans.warehouse import Warehouse
-    from gridcast.plans.inputs import GridTables
+    plan = plan_from_raw(spark, sf0001, job)
+    assert not re.search(r"BatchEvalPython|ArrowEvalPython|FlatMapGroupsIn|MapIn(Pandas|Arrow)", plan)
+    assert single_partition_windows(plan) == []
 
-    # Build from raw so the whole plan is inspected, not a staged table.
-    jobs._WAREHOUSES[(spark.sparkContext.applicationId, sf0001)] = Warehouse(GridTables(spark, sf0001))
-    try:
-        plan = executed(job(spark, sf0001))
-    finally:
-        jobs._WAREHOUSES.pop((spark.sparkContext.applicationId, sf0001), None)
-    assert not re.search(r"BatchEvalPython|ArrowEvalPython|FlatMapGroupsInPandas|MapInPandas", plan)
+
+def test_correlations_are_summed_without_a_row_per_pair(spark, sf0001):
+    plan = plan_from_raw(spark, sf0001, jobs.load_autocorrelation_job)
+    assert "FlatMapGroupsInArrow" in plan and "posexplode" not in plan
     assert single_partition_windows(plan) == []
 
 
 def test_scan_reads_only_needed_columns(spark, sf0001):
     from gridcast.plans import cleaning
-    from gridcast.plans.inputs import GridTables
 
     raw = GridTables(spark, sf0001)
     plan = executed(cleaning.clean_energy_demand(raw.energy))
@@ -60,3 +72,11 @@ def test_a_range_of_hours_is_filtered_in_the_scan(spark, sf0001):
     plan = executed(jobs.records_in_range_job(spark, sf0001))
     assert "ExistingRDD" not in plan
     assert re.search(r"FileScan parquet .*DataFilters: \[[^\]]*\(ts#\d+ >= ", plan)
+
+
+def test_replaced_exports_count_as_new(spark, sf0001, tmp_path):
+    copy = str(shutil.copytree(sf0001, tmp_path / "exports"))
+    before = files_state(spark, copy)
+    assert files_state(spark, copy) == before
+    shutil.copy(f"{copy}/grid_areas.parquet", f"{copy}/record_changes.parquet")
+    assert files_state(spark, copy) != before
