@@ -15,9 +15,9 @@ from gridcast.sources.tables import RAW_TABLES, read_table
 def files_state(spark: SparkSession, root: str) -> str:
     """A short text that changes when files of the exports under ``root`` are added, removed or replaced.
 
-    Lists the files without opening them.
+    Lists the files without opening them; exports that are not there are left out.
     """
-    paths = [f"{root.rstrip('/')}/{name}.parquet" for name in RAW_TABLES]
+    paths = f"{root.rstrip('/')}/{{{','.join(RAW_TABLES)}}}.parquet"
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
     file = F.xxhash64("path", "modificationTime", "length")
     return "{}-{}".format(*files.agg(F.count(F.lit(1)), F.bit_xor(file)).first())

@@ -80,3 +80,9 @@ def test_replaced_exports_count_as_new(spark, sf0001, tmp_path):
     assert files_state(spark, copy) == before
     shutil.copy(f"{copy}/grid_areas.parquet", f"{copy}/record_changes.parquet")
     assert files_state(spark, copy) != before
+
+
+def test_some_exports_are_enough(spark, sf0001, tmp_path):
+    shutil.copy(f"{sf0001}/energy_hourly.parquet", tmp_path)
+    assert files_state(spark, str(tmp_path)).startswith("1-")
+    assert not jobs.daily_load_means_job(spark, str(tmp_path)).isEmpty()
