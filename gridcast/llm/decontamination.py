@@ -34,15 +34,20 @@ SHORT_ITEM_WORDS = 15
 # Items looked for in one pass over the corpus; they travel with the tasks.
 ITEMS_PER_PASS = 20_000
 
-# Shorter items are too short to tell a leak from chance.
-MIN_ITEM_WORDS = 5
+# Shorter items are found word for word only, and are too short to tell a leak from chance.
+MIN_EDITED_WORDS = 5
 
 FILTER_BITS = 20
 
 
+def allowed_edits(n_words: int) -> int:
+    """How many edits a passage may be away from an item of ``n_words``."""
+    return int(MAX_EDITS * n_words) if n_words >= MIN_EDITED_WORDS else 0
+
+
 def run_length(n_words: int) -> int:
     """The words of the longest run that any allowed edits leave whole in an item of ``n_words``."""
-    allowed = int(MAX_EDITS * n_words)
+    allowed = allowed_edits(n_words)
     return -(-(n_words - allowed) // (allowed + 1))
 
 
@@ -87,14 +92,14 @@ class ItemTable:
         hashed = [words(np.frombuffer(t.encode(), np.uint8), np.array([0, len(t.encode())]))[0] for t in texts]
         keys, item, offset, used = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)], set()
         for i, h in enumerate(hashed):
-            if len(h) < MIN_ITEM_WORDS:
+            if not len(h):
                 continue
             kinds = [(run_keys, run_length(len(h)))] if len(h) <= SHORT_ITEM_WORDS else [(walk_keys, n) for n in range(WALKS)]
             used.update(kinds)
             for make, number in kinds:
                 found, last = make(h, number)
                 # A walk that stays on one word would meet every place of that word.
-                inside = np.flatnonzero((last < len(h)) & (last > np.arange(len(h))))
+                inside = np.flatnonzero((last < len(h)) & ((last > np.arange(len(h))) | (make is run_keys)))
                 keys.append(found[inside])
                 item.append(np.full(len(inside), i))
                 offset.append(inside)
@@ -140,7 +145,7 @@ def _leaks(table: ItemTable, data: np.ndarray, offsets: np.ndarray) -> Iterator[
     firsts = np.flatnonzero(np.diff(item, prepend=-1))
     for i, begins in zip(item[firsts].tolist(), np.split(start, firsts[1:]), strict=False):
         wanted = table.items[i]
-        allowed = int(MAX_EDITS * len(wanted))
+        allowed = allowed_edits(len(wanted))
         # Starts next to each other share a window.
         begins = begins[np.concatenate([[True], begins[1:] // (allowed + 1) != begins[:-1] // (allowed + 1)])] if allowed else begins
         width = len(wanted) + 4 * allowed + 1
@@ -165,7 +170,7 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Words are compared in lower case.  Of several places of an item in a document the one with
     fewest edits is given; ``end_word`` counts the words up to its end.  Null texts are empty, and
-    items of fewer than five words are not looked for.  Rows that share an id count apart; extra
+    items of fewer than five words are found word for word only.  Rows that share an id count apart; extra
     columns are ignored.
     """
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna().orderBy("item_id", "text").collect()
@@ -194,9 +199,13 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     return found
 
 
-def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``documents``, all columns, whose text holds no item of the benchmark."""
-    leaks = benchmark_leaks(documents, benchmark).select(F.col("doc_id").alias("id")).distinct()
+def without_leaks(documents: DataFrame, benchmark: DataFrame, min_words: int = MIN_EDITED_WORDS) -> DataFrame:
+    """The rows of ``documents``, all columns, whose text holds no item of the benchmark.
+
+    Items of fewer than ``min_words`` words say nothing about a document: others write them too.
+    """
+    telling = benchmark.where(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")) >= min_words)
+    leaks = benchmark_leaks(documents, telling).select(F.col("doc_id").alias("id")).distinct()
     return documents.join(leaks, documents["doc_id"] == F.col("id"), "left_anti")
 
 

@@ -24,13 +24,15 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-# Rows of texts that travel to a Python worker at once.
+# What travels to a Python worker at once: rows of texts, and their bytes.
 TEXTS_AT_ONCE = 2_000
+BYTES_AT_ONCE = 8 << 20
 
 
 def small_batches(spark: SparkSession) -> None:
-    """Let this session hand rows to Python in smaller batches, unless it has fewer at once already:
-    every task holds several copies of a batch, and texts are long."""
+    """Let this session hand texts to Python in smaller batches: every task holds several copies of
+    a batch, and some texts are very long.  A lower limit on rows stays as it is."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BYTES_AT_ONCE))
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if not 0 < int(spark.conf.get(key)) <= TEXTS_AT_ONCE:
         spark.conf.set(key, str(TEXTS_AT_ONCE))

@@ -64,6 +64,16 @@ def test_short_items_are_always_found(spark, rng):
     assert found == {(doc, doc // 2) for doc in range(len(rows))}
 
 
+def test_items_under_five_words_are_found_word_for_word(spark):
+    benchmark = spark.createDataFrame([(1, "Seven"), (2, "seven green"), (3, "seven green ships\tsail")], "item_id long, text string")
+    texts = ["seven", "we saw SEVEN green\nships sail", "seven green ships sank", "sevens green ships sail", "green seven"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sorted((r.doc_id, r.item_id, r.edits, r.end_word) for r in dc.benchmark_leaks(documents, benchmark).collect())
+    assert found == [(0, 1, 0, 1), (1, 1, 0, 3), (1, 2, 0, 4), (1, 3, 0, 6), (2, 1, 0, 1), (2, 2, 0, 2), (4, 1, 0, 2)]
+    assert dc.without_leaks(documents, benchmark).count() == len(texts)
+    assert {r.doc_id for r in dc.without_leaks(documents, benchmark, min_words=4).collect()} == {0, 2, 3, 4}
+
+
 @pytest.mark.parametrize("n_words", [16, 19, 24, 40])
 def test_walks_meet_after_evenly_spread_edits(rng, n_words):
     missed = 0
