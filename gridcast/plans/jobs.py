@@ -547,6 +547,17 @@ def stream_weather_hourly_means_job(spark: SparkSession, root: str) -> DataFrame
     return streams.latest_by_batch(spark, f"{run}/means", ["city", "ts"])
 
 
+def stream_live_forecasts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast the next hour after every streamed reading of the holdout; return forecasts and what happened."""
+    from gridcast.streaming import jobs as streams
+
+    run = new_run_dir(spark, "stream-forecasts")
+    streams.live_forecasts(
+        ensure_utc(spark), f"{root.rstrip('/')}/energy_hourly*.parquet", run, f"{run}/_checkpoint", *_saved_forecaster(spark, root), since=HOLDOUT_START
+    )
+    return streams.latest_by_batch(spark, f"{run}/forecasts", ["area_code", "made_at"])
+
+
 def stream_record_changes_job(spark: SparkSession, root: str) -> DataFrame:
     """Apply the change log as a stream to stored demand; return the table."""
     from gridcast.streaming import jobs as streams
