@@ -53,7 +53,8 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     links = edges.select(F.col(a).alias("node"), F.col(b).cast(kind).alias("other")).where("node != other")
     links = stage(links.distinct(), "links")
     parts = -(-links.count() // EDGES_PER_TASK)
-    spread = links.repartition("node") if parts > 1 else links.coalesce(1)
+    # Any share of the edges may be contracted by itself, so those of a node with very many are spread too.
+    spread = links.repartition(parts) if parts > 1 else links.coalesce(1)
     links = stage(spread.mapInArrow(_contract, f"node {kind}, other {kind}"), "links")
     if parts <= 1:
         return links.withColumnRenamed("other", "component")
