@@ -58,7 +58,11 @@ class WordwiseEncoder:
         ends = np.append(starts[1:], len(data))
         codes, keys = pd.factorize(mix(window_hashes(data, starts, ends, BYTE_BASE)))
         at = self._find(keys)
-        if (new := np.flatnonzero(at < 0)).size:
+        if (at < 0).any():
+            if len(self._keys) > self._limit:
+                self._forget()
+                at[:] = -1  # the known parts of these texts are learned again as well
+            new = np.flatnonzero(at < 0)
             example = np.empty(len(keys), np.int64)
             example[codes] = np.arange(len(codes))
             self._learn(keys[new], data, starts[example[new]], ends[example[new]])
@@ -87,8 +91,6 @@ class WordwiseEncoder:
         return np.where(self._keys[at] == keys, at, -1)
 
     def _learn(self, keys: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
-        if len(self._keys) > self._limit:
-            self._forget()
         raw = data.tobytes()
         found = []
         for at in range(0, len(keys), PARTS_PER_CALL):

@@ -41,6 +41,14 @@ def test_blocks_round_trip(rng, n, symbols):
     assert (book.decode(bits, checkpoints, n, book.table()) == ids).all()
 
 
+def test_texts_stay_right_when_known_parts_are_forgotten():
+    encoder = byte_bpe_encoder(path := tokenizer_file("byte_bpe_50k.json"))
+    encoder._limit, tokenizer = 3, Tokenizer.from_file(path)
+    for text in ("one two three four five", "two six four", "six one seven"):  # each has known and new words
+        data = np.frombuffer(text.encode(), np.uint8)
+        assert encoder.encode(data, np.array([0, len(data)]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_archive_holds_the_tokenizer_s_ids(spark):
     path = tokenizer_file("byte_bpe_50k.json")
     ids = [7 * i % 10 or None for i in range(len(TEXTS))]
