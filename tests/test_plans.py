@@ -75,7 +75,7 @@ def test_a_range_of_hours_is_filtered_in_the_scan(spark, sf0001):
 
 
 def test_replaced_exports_count_as_new(spark, sf0001, tmp_path):
-    copy = str(shutil.copytree(sf0001, tmp_path / "exports"))
+    copy = str(shutil.copytree(sf0001, tmp_path / "exports", copy_function=shutil.copyfile))  # writable, even if the exports are not
     before = files_state(spark, copy)
     assert files_state(spark, copy) == before
     shutil.copy(f"{copy}/grid_areas.parquet", f"{copy}/record_changes.parquet")
