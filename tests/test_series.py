@@ -99,3 +99,11 @@ def test_hourly_grid_crosses_days(spark):
     spans = spark.createDataFrame([("a", T0 + timedelta(hours=20), T0 + timedelta(hours=30))], "k string, first_ts timestamp, last_ts timestamp")
     grid = series.hourly_grid(spans, ["k"])
     assert grid.count() == 11
+
+
+def test_only_rows_with_a_gap_carry_known_points(spark):
+    """Points on every row would make the sorts of a large table many times as large."""
+    df = hours(spark, [1.0, None, 3.0, None]).withColumn("axis", F.unix_seconds("ts").cast("double"))
+    for block in (None, 2):
+        got = series.neighbours(df, ["v"], ["k"], axis="axis", block_hours=block, only_missing=True).orderBy("ts").collect()
+        assert [(r["_prev_v"] and r["_prev_v"]["v"], r["_next_v"] and r["_next_v"]["v"]) for r in got] == [(None, None), (1.0, 3.0), (None, None), (3.0, None)]
