@@ -8,6 +8,7 @@ import pytest
 from gridcast.plans import jobs
 from gridcast.plans.inputs import GridTables, files_state
 from gridcast.plans.warehouse import Warehouse
+from gridcast.session import SHUFFLE_PARTITIONS, size_tasks
 
 
 def executed(df) -> str:
@@ -86,3 +87,17 @@ def test_some_exports_are_enough(spark, sf0001, tmp_path):
     shutil.copy(f"{sf0001}/energy_hourly.parquet", tmp_path)
     assert files_state(spark, str(tmp_path)).startswith("1-")
     assert not jobs.daily_load_means_job(spark, str(tmp_path)).isEmpty()
+
+
+def test_shuffles_get_more_partitions_for_larger_exports(spark):
+    session = spark.newSession()  # its settings are its own
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    size_tasks(session, 8 << 20)
+    assert session.conf.get(SHUFFLE_PARTITIONS, None) is None  # three partitions are enough
+    size_tasks(session, 100 << 20)
+    assert session.conf.get(SHUFFLE_PARTITIONS) == "25"
+    size_tasks(session, 8 << 20)
+    assert session.conf.get(SHUFFLE_PARTITIONS) == "25"
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32m")
+    size_tasks(session, 100 << 20)
+    assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "32m"  # a session's own size stays
